@@ -134,10 +134,6 @@ SELECT converted, count(*) AS sessions,
 FROM train GROUP BY converted
 """
 
-APPROX_FEATURE_MEDIANS_SQL = TRAIN_STATS_CTE + """
-SELECT feature, count(*) AS non_null, quantile_cont(value, 0.5) AS fill_value
-FROM num_long WHERE split = 'train' AND value IS NOT NULL GROUP BY feature
-"""
 
 SPLIT_FEATURE_DRIFT_SQL = TRAIN_STATS_CTE + """
 SELECT feature, split, count(value) AS non_null, avg(value) AS mean,
