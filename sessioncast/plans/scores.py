@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessioncast.functions.columns import safe_ratio
 from sessioncast.functions.grids import SWEEP_START, SWEEP_STEPS, SWEEP_STOP, quantile_probs
 from sessioncast.operators import diagnostics as dg
 from sessioncast.operators import metrics as mx
@@ -251,6 +252,54 @@ FROM seg_dec d JOIN seg_auc a
 )
 
 
+THRESHOLD_BY_SEGMENT_SQL = (
+    SESSION_FEATURES_CTE
+    + ", "
+    + SCORES_CTE.strip()[len("WITH "):]
+    + """
+, tseg AS (
+  SELECT sc.*, f.channel FROM sc LEFT JOIN frame f ON f.session_id = sc.session_id
+), tseg_curve AS (
+  SELECT model_name, channel, score, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER g AS P
+  FROM (
+    SELECT model_name, channel, score, sum(converted) AS pos, count(*) - sum(converted) AS neg
+    FROM tseg WHERE split = 'validation' GROUP BY ALL
+  )
+  WINDOW w AS (PARTITION BY model_name, channel ORDER BY score DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         g AS (PARTITION BY model_name, channel)
+), tseg_best AS (
+  SELECT model_name, channel, first(score ORDER BY f1 DESC, score ASC) AS segment_threshold
+  FROM (
+    SELECT model_name, channel, score,
+           2 * (tp / CAST(tp + fp AS DOUBLE)) * (tp / CAST(P AS DOUBLE))
+             / ((tp / CAST(tp + fp AS DOUBLE)) + (tp / CAST(P AS DOUBLE)) + 1e-9) AS f1
+    FROM tseg_curve WHERE P > 0
+  ) GROUP BY ALL
+), tseg_counts AS (
+  SELECT s.model_name, s.channel, s.split, count(*) AS sessions,
+         any_value(b.threshold) AS global_threshold, any_value(t.segment_threshold) AS segment_threshold,
+         count(*) FILTER (WHERE s.converted = 1 AND s.score >= b.threshold) AS g_tp,
+         count(*) FILTER (WHERE s.converted = 0 AND s.score >= b.threshold) AS g_fp,
+         count(*) FILTER (WHERE s.converted = 1 AND s.score < b.threshold) AS g_fn,
+         count(*) FILTER (WHERE s.converted = 1 AND s.score >= t.segment_threshold) AS s_tp,
+         count(*) FILTER (WHERE s.converted = 0 AND s.score >= t.segment_threshold) AS s_fp,
+         count(*) FILTER (WHERE s.converted = 1 AND s.score < t.segment_threshold) AS s_fn
+  FROM tseg s JOIN best b USING (model_name)
+  LEFT JOIN tseg_best t ON t.model_name = s.model_name AND t.channel IS NOT DISTINCT FROM s.channel
+  GROUP BY s.model_name, s.channel, s.split
+)
+SELECT model_name, channel, split, sessions, global_threshold, segment_threshold,
+       CASE WHEN 2 * g_tp + g_fp + g_fn = 0 THEN 0.0 ELSE 2 * g_tp / CAST(2 * g_tp + g_fp + g_fn AS DOUBLE) END
+         AS global_f1,
+       CASE WHEN segment_threshold IS NULL THEN NULL
+            WHEN 2 * s_tp + s_fp + s_fn = 0 THEN 0.0 ELSE 2 * s_tp / CAST(2 * s_tp + s_fp + s_fn AS DOUBLE) END
+         AS segment_f1
+FROM tseg_counts
+"""
+)
+
+
 # ----------------------------------------------------------------------- jobs
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,3 +502,48 @@ def approx_score_deciles(spark: SparkSession, folder: str, accuracy: int = 10_00
     return agg.select(*GROUP, F.posexplode("edges").alias("pos", "edge"), "n").select(
         *GROUP, (F.col("pos") + 1).cast("int").alias("k"), "n", "edge"
     )
+
+
+def threshold_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model, channel and split: F1 at the model's global validation threshold and at
+    the channel's own best-F1 validation threshold, to show whether per-channel
+    thresholds would pay off on the test split.  A channel without validation
+    conversions has no threshold of its own (null)."""
+    sc = scores(spark, folder)
+    overall = _thresholds(sc)
+    ctx = session_features_frame(spark, folder).select("session_id", "channel")
+    seg = materialize(sc.join(ctx, "session_id", "left"))
+    key = ["model_name", "channel"]
+    cells = key + ["split"]
+    own = mx.best_f1_threshold(seg.where(F.col("split") == "validation"), key)
+
+    def f1_at(thresholds: DataFrame, on: list[str], prefix: str) -> DataFrame:
+        counts = mx.confusion_counts(mx.with_threshold(seg, thresholds, on), cells)
+        f1 = safe_ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn"))
+        return counts.select(*[F.col(c).alias(f"{prefix}{c}") for c in cells], "n", f1.alias(f"{prefix}f1"))
+
+    glob = f1_at(overall, ["model_name"], "g_")
+    mine = f1_at(own, key, "s_").drop("n")
+    thr = own.select(*[F.col(c).alias(f"t_{c}") for c in key], F.col("threshold").alias("segment_threshold"))
+    g_thr = overall.select(F.col("model_name").alias("o_model_name"), F.col("threshold").alias("global_threshold"))
+    def same(a: str, b: str):
+        return F.col(a).eqNullSafe(F.col(b))
+
+    joined = (
+        glob.join(
+            mine, same("g_model_name", "s_model_name") & same("g_channel", "s_channel") & same("g_split", "s_split"),
+            "left",
+        )
+        .join(thr, same("g_model_name", "t_model_name") & same("g_channel", "t_channel"), "left")
+        .join(g_thr, F.col("g_model_name") == F.col("o_model_name"))
+    )
+    return joined.select(
+        F.col("g_model_name").alias("model_name"),
+        F.col("g_channel").alias("channel"),
+        F.col("g_split").alias("split"),
+        F.col("n").alias("sessions"),
+        "global_threshold",
+        "segment_threshold",
+        F.col("g_f1").alias("global_f1"),
+        F.col("s_f1").alias("segment_f1"),
+    )

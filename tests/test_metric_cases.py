@@ -82,3 +82,13 @@ def test_readable_names_and_signed_stack(spark):
 
     assert sum(1 for v in Counter(r["encoded"] for r in stacked).values() if v == 2) == 8
     assert [r["position"] for r in sorted(stacked, key=lambda r: r["position"])] == list(range(1, 29))
+
+
+def test_channel_threshold_never_loses_on_validation(spark, data_dir):
+    from sessioncast.plans import scores
+
+    rows = scores.threshold_by_segment(spark, f"{data_dir}/sf0.01").where(
+        (F.col("split") == "validation") & F.col("segment_threshold").isNotNull()
+    ).collect()
+    assert rows
+    assert all(r["segment_f1"] >= r["global_f1"] - 1e-6 for r in rows)
