@@ -1,7 +1,8 @@
 """Document quality from naive Bayes support vectors.
 
-Features are indicators: whether an n-gram of one to three bytes occurs in a
-text, hashed into a fixed number of buckets.  Each indicator is scaled by its
+Features are indicators, hashed into a fixed number of buckets: whether an
+n-gram of one to three bytes occurs in a text, and whether a word is repeated
+2, 3, ... times in a row (an n-gram of equal words, whatever the word).  Each indicator is scaled by its
 log-count ratio between good and bad labelled documents, and a linear
 classifier with hinge loss is fitted on the scaled, length-normalised features
 by dual coordinate descent.  A logistic function of the margin is the score.
@@ -25,11 +26,14 @@ LABEL_LIMIT = 6_000  # labelled documents the classifier is fitted on
 THRESHOLD = 0.7
 BITS = 17  # n-grams are hashed into 2**BITS buckets
 _SPAN = 1 << 16  # bytes whose n-grams are marked at once
+_LONGEST_RUN = 8  # repetitions in a row that have an indicator of their own
+_DAMPING = 200  # added to the number of features, so that short texts aren't judged by a few of them
 
 
 def indicators(text: str | None) -> np.ndarray:
-    """Sorted buckets of the byte n-grams (one to three bytes) that occur in a text."""
-    data = np.frombuffer(W.encoded(text), np.uint8)
+    """Sorted buckets of the byte n-grams and word repetitions that occur in a text."""
+    whole = W.encoded(text)
+    data = np.frombuffer(whole, np.uint8)
     marked = np.zeros(1 << BITS, bool)
     for at in range(0, len(data), _SPAN):
         part = data[at : at + _SPAN + 2].astype(np.uint64)
@@ -37,9 +41,18 @@ def indicators(text: str | None) -> np.ndarray:
         triples = pairs[:-1] | (part[2:] << np.uint64(16))
         for length, codes in enumerate((part, pairs, triples), 1):
             marked[W.bucket_of(codes | np.uint64(length << 24), BITS)] = True
+    hashes = W.word_hashes(whole.split())
+    runs = np.diff(np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1], [True]])))
+    longest = min(int(runs.max(initial=0)), _LONGEST_RUN)
+    marked[W.bucket_of(np.arange(2, longest + 1, dtype=np.uint64) | np.uint64(4 << 24), BITS)] = True
     return np.flatnonzero(marked).astype(np.int32)
 
 
+def norm(found: np.ndarray) -> float:
+    """What a text's features are divided by, so that long texts don't outweigh short ones."""
+    return float(np.sqrt(len(found) + _DAMPING))
+
+
 def log_count_ratios(features: list[np.ndarray], good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
     """Log ratio of each bucket's share in good and in bad documents."""
     shares = []
@@ -79,10 +92,10 @@ def fit_quality(texts: list[str | None], labels: np.ndarray) -> tuple[np.ndarray
     if good.all() or not good.any():
         return np.zeros(1 << BITS), np.array([0.0, 30.0 if good.any() else -30.0])
     ratios = log_count_ratios(features, good)
-    rows = [(f, ratios[f] / np.sqrt(max(len(f), 1))) for f in features]
+    rows = [(f, ratios[f] / norm(f)) for f in features]
     cost = np.where(good, 0.5 / good.mean(), 0.5 / (~good).mean())
     weights = fit_hinge(rows, np.where(good, 1.0, -1.0), cost) * ratios
-    margins = np.array([weights[f].sum() / np.sqrt(max(len(f), 1)) for f in features])
+    margins = np.array([weights[f].sum() / norm(f) for f in features])
     return weights, fit_logistic(np.stack([margins, np.ones(len(margins))], axis=1), labels.astype(float), 1.0)
 
 
@@ -102,7 +115,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         margins = []
         for text in texts:
             found = indicators(text)
-            margins.append(shared.value[found].sum() / np.sqrt(max(len(found), 1)))
+            margins.append(shared.value[found].sum() / norm(found))
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(margins) * curve[0] + curve[1], -30, 30))))
 
     scored = docs.withColumn("score", score("text"))
