@@ -31,7 +31,7 @@ from sessioncast.sources.tables import read_table
 
 STEP = 24  # words from one passage to the next; a passage has twice as many
 SECTION = 192  # words of a benchmark text that are judged together
-COSINE = 0.2  # least latent similarity of a candidate
+COSINE = 0.12  # least latent similarity of a candidate
 COPY = 0.8  # share of a section's words that a copy has in the same order
 PARAPHRASE = 0.6  # the same for a paraphrase, which must have the answer too
 KEPT = 0.8  # part of every benchmark passage's squared length that the latent space keeps
@@ -192,6 +192,7 @@ def find_leaks(texts: list[str | None], spaces: list[LatentSpace], weights: np.n
                 wanted = space.sections[section]
                 before = leaks[text].get((number, section), (0.0, 0.0, ""))
                 if before[1] == 1:
+                    leaks[text][number, section] = (max(before[0], float(cosine)), *before[1:])
                     continue
                 near = whole[max(0, start - len(wanted)) : start + 2 * STEP + len(wanted)]
                 share = common_words(wanted.view(np.uint64), near) / len(wanted)

@@ -55,13 +55,13 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc_id, fingerprint) of every whole text, the fingerprint as a signed 64-bit number."""
+    """(doc_id, text_hash, fingerprint) of every whole text, the fingerprint as a signed 64-bit number."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), of("text").alias("fingerprint"))
 
 
 def link_forest(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +148,7 @@ def near_links(prints: DataFrame, radius: int = RADIUS, tile: int = TILE) -> Dat
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every document; the component is named by its smallest doc_id.
+    """(doc_id, text_hash, fingerprint, component_id) of every document; the component is named by its smallest doc_id.
 
     Null and empty texts have fingerprint 0 and link like any other.  Rows
     with a null doc_id stay; they only name a component if no row has an id.
@@ -158,10 +158,25 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     groups = connected_components(near_links(kinds.where("first_id is not null"), radius))
     named = kinds.join(groups, kinds["first_id"] == groups["node"], "left")
     named = named.select("fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+
+
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group: the one that names it, once.
+
+    If its id stands for several texts of the group, one of them stays.  Among
+    documents without an id, only texts of equal fingerprints form a group.
+    """
+    nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    named = near_duplicates(docs).where("doc_id <=> component_id").groupBy("component_id", nameless.alias("nameless"))
+    # A null id can't be joined on, so it gets a number that its text hash tells from a real one.
+    key = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-1)).alias("__id")
+    kept = named.agg(F.min("text_hash").alias("__text")).select(key("component_id"), "__text")
+    keyed = docs.select("*", key("doc_id"), F.xxhash64("text").alias("__text"))
+    return keyed.join(kept, ["__id", "__text"], "left_semi").dropDuplicates(["__id", "__text"]).select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint (16 hexadecimal digits) and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

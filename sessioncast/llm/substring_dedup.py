@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.llm import words as W
-from sessioncast.session import scratch_path
+from sessioncast.session import discard, scratch_path
 from sessioncast.sources.tables import read_table
 
 WINDOW = 50
@@ -149,9 +149,9 @@ def suffixes(docs: DataFrame, window: int) -> DataFrame:
 def _read_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Leaves with a smaller document under the same node, from one sorted slice.
 
-    The leaves of the slice's first node are all given, with the node, as the
-    node may have begun in an earlier slice.  The last row (start -1) names the
-    slice's last node and the smallest document seen under it.
+    The slice's first node may have begun in an earlier slice, so the leaves of
+    its smallest document are given as well, with the node.  The last row (start
+    -1) names the slice's last node and the smallest document seen under it.
     """
     node, least, first = None, 0, True
     for batch in batches:
@@ -167,9 +167,9 @@ def _read_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         low = lows[np.cumsum(new)]
         open_until = (heads[0] if len(heads) else len(ids)) if first else 0
         first = first and not len(heads)
-        leaf = ids > low
-        leaf[:open_until] = True
-        settled = np.flatnonzero(leaf) >= open_until
+        unsettled = (ids == low) & (np.arange(len(ids)) < open_until)
+        leaf = (ids > low) | unsettled
+        settled = ~unsettled[leaf]
         names = {c: pd.arrays.IntegerArray(batch[c].to_numpy()[leaf], settled) for c in ("prefix", "node")}
         yield batch[leaf].assign(least=low[leaf], **names)
         node, least = tuple(keys[-1]), lows[-1]
@@ -186,6 +186,7 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     slices = spark.read.parquet(f"{path}/all").repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "prefix long, node long, id long, copy int, start int, least long"
     slices.mapInPandas(_read_subtrees, schema).write.parquet(f"{path}/leaves")
+    discard(spark, f"{path}/all")
     leaves = spark.read.schema(schema).parquet(f"{path}/leaves")
     # One row per slice: what its last node has seen.
     ends = leaves.where("start < 0").groupBy("prefix", "node").agg(F.min("least").alias("before"))

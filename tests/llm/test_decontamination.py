@@ -44,7 +44,7 @@ def test_planted_copies(tables):
 
 def test_paraphrase_needs_the_answer(spark):
     question = "Which river flows past the old harbour town of Brenholt before it meets the northern sea. The Aldermoor"
-    changed = "which broad river flows past the harbour town called Brenholt before it joins the northern sea"
+    changed = "which broad river runs by the harbour town called Brenholt before it joins the cold northern sea"
     docs = [(1, f"Tell me {changed}? It is the Aldermoor, I think."), (2, f"Tell me {changed}? Nobody knows."), (3, "The old town by the sea")]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     found = leaks.mark_leaks(frame, spark.createDataFrame([(7, question)], "item_id long, text string"))

@@ -62,6 +62,13 @@ def test_whole_operator(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_first_of_each_group(spark):
+    rows = [(3, "a b c d"), (3, "a b c d"), (2, "A b c d"), (3, "something else altogether here"), (None, "a b c d"), (None, "alone"), (None, "alone"), (None, None), (9, "")]
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, component_id int, text_hash int")
+    kept = sorted([(r.doc_id, r.text) for r in simhash.first_of_each_group(docs).collect()], key=str)
+    assert kept == [(2, "A b c d"), (3, "something else altogether here"), (9, ""), (None, "alone")]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 7), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
