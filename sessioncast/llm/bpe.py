@@ -16,9 +16,10 @@ import heapq
 import json
 import os
 import unicodedata
+from array import array
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,12 @@ from sessioncast.llm.words import encoded
 from sessioncast.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+_ID_BITS = 20  # bits of a token id
+_ID_MASK = (1 << _ID_BITS) - 1
 _NEVER = 1 << 60  # rank of a pair that doesn't merge
 _SHORT = 64  # parts up to which a word is scanned
-_REMEMBERED = 300_000  # words a task remembers
+_REMEMBERED = 150_000  # words a task remembers
+_SLICE = 256  # texts held as Python objects at once
 _REMEMBERED_BYTES = 48  # longest remembered word
 
 
@@ -53,7 +57,8 @@ class Encoder:
         self.merges = {}
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
+            # One number per pair: the rank, then the id of the merged token.
+            self.merges[vocabulary[left] << _ID_BITS | vocabulary[right]] = rank << _ID_BITS | vocabulary[left + right]
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
         self.added = added
         self.markers = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
@@ -67,46 +72,49 @@ class Encoder:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece (a run of letters, a digit or a run of signs)."""
-        parts = [self.inner[b] for b in piece[:-1]] + [self.last[piece[-1]]]
+        inner, merge = self.inner, self.merges.get
+        parts = [inner[b] for b in piece]
+        parts[-1] = self.last[piece[-1]]
         if len(parts) > _SHORT:
             return self._merge_long(parts)
-        merges, none = self.merges, (_NEVER, 0)
-        ranks = [merges.get(p, none)[0] for p in zip(parts, parts[1:])]
+        ranks = [merge(left << _ID_BITS | right, _NEVER) for left, right in zip(parts, parts[1:])]
         while ranks:
             least = min(ranks)
             if least == _NEVER:
                 break
             i = ranks.index(least)
-            parts[i] = merges[parts[i], parts[i + 1]][1]
+            parts[i] = new = least & _ID_MASK
             del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = merges.get((parts[i - 1], parts[i]), none)[0]
+                ranks[i - 1] = merge(parts[i - 1] << _ID_BITS | new, _NEVER)
             if i < len(ranks):
-                ranks[i] = merges.get((parts[i], parts[i + 1]), none)[0]
+                ranks[i] = merge(new << _ID_BITS | parts[i + 1], _NEVER)
         return parts
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         n = len(parts)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(self.merges[p][0], i, *p) for i, p in enumerate(zip(parts, parts[1:])) if p in self.merges]
+        merge = self.merges.get
+        pairs = ((merge(left << _ID_BITS | right), i, left, right) for i, (left, right) in enumerate(zip(parts, parts[1:])))
+        heap = [entry for entry in pairs if entry[0] is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, left, right = heapq.heappop(heap)
+            rank, i, left, right = heapq.heappop(heap)
             j = after[i]
             if parts[i] != left or j >= n or parts[j] != right:
                 continue  # one of the two has been merged meanwhile
-            parts[i], parts[j] = self.merges[left, right][1], -1
+            parts[i], parts[j] = rank & _ID_MASK, -1
             after[i] = after[j]
             if after[i] < n:
                 before[after[i]] = i
             for a in (before[i], i):
-                if a >= 0 and after[a] < n and (pair := (parts[a], parts[after[a]])) in self.merges:
-                    heapq.heappush(heap, (self.merges[pair][0], a, *pair))
+                if a >= 0 and after[a] < n and (rank := merge(parts[a] << _ID_BITS | parts[after[a]])) is not None:
+                    heapq.heappush(heap, (rank, a, parts[a], parts[after[a]]))
         return [p for p in parts if p >= 0]
 
     def _plain(self, text: str) -> list[int]:
         # One capital sigma at a time, as a lower-case final sigma depends on the letters around it.
-        low = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        low = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return [number for piece in self.pieces.findall(low) for number in self.merge(piece.encode())]
 
     def encode_word(self, word: bytes) -> tuple[int, ...]:
@@ -159,10 +167,15 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of every whole text (empty for null); a column named ids is replaced."""
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
         encoder = vocabulary.encoder()
-        return pd.Series([encoder.encode(t) for t in texts], dtype=object)
+        found, ends = array("i"), [0]
+        for at in range(0, len(texts), _SLICE):
+            for text in texts.slice(at, _SLICE).to_pylist():
+                found.frombytes(encoder.encode(text).tobytes())
+                ends.append(len(found))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, np.int32)))
 
     return docs.withColumn("ids", ids(text))
 
@@ -170,10 +183,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 def decode(frame: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; a column named decoded is replaced."""
 
-    @F.pandas_udf("string")
-    def decoded(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
         encoder = vocabulary.encoder()
-        return pd.Series(["" if i is None else encoder.decode(i) for i in ids], dtype=object)
+        parts = [pa.array([], pa.string())]
+        for at in range(0, len(ids), _SLICE):
+            lists = [i.values.to_numpy() if i.is_valid else [] for i in ids.slice(at, _SLICE)]
+            parts.append(pa.array([encoder.decode(i) if len(i) else "" for i in lists], pa.string()))
+        return pa.concat_arrays(parts)
 
     return frame.withColumn("decoded", decoded("ids"))
 
