@@ -131,22 +131,30 @@ def probability_metrics(scored: DataFrame, group_cols: Sequence[str]) -> DataFra
 def best_f1_threshold(
     scored: DataFrame, group_cols: Sequence[str] = ("model_name",), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
-    """Per group: the distinct score maximising 2pr / (p + r + 1e-9); the lowest on ties."""
+    """Per group: the distinct score maximising 2pr / (p + r + 1e-9); the lowest on ties.
+
+    A group without conversions has no F1, and so a null threshold.
+    """
     pts = curve_points(scored, group_cols, rows_per_bucket)
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
     recall = F.when(F.col("P") > 0, F.col("tp") / F.col("P"))
     f1 = 2 * precision * recall / (precision + recall + F.lit(F1_EPSILON))
-    scored_pts = pts.select(*group_cols, "score", f1.alias("f1")).where(F.col("f1").isNotNull())
+    scored_pts = pts.select(*group_cols, "score", f1.alias("f1"))
+    best = F.when(F.col("f1").isNotNull(), F.struct(F.col("f1"), -F.col("score")))
     return scored_pts.groupBy(*group_cols).agg(
-        F.max_by("score", F.struct(F.col("f1"), -F.col("score"))).alias("threshold"),
+        F.max_by("score", best).alias("threshold"),
         F.max("f1").alias("best_f1"),
     )
 
 
 def with_threshold(scored: DataFrame, thresholds: DataFrame, key: Sequence[str] = ("model_name",)) -> DataFrame:
-    """Attach each group's threshold and the 0/1 decision ``score >= threshold``."""
-    joined = _join_small(scored, thresholds.select(*key, "threshold"), key)
-    return joined.withColumn("predicted", (F.col("score") >= F.col("threshold")).cast("int"))
+    """Attach each group's threshold and the 0/1 decision ``score >= threshold``.
+
+    Without a threshold nothing is flagged.
+    """
+    joined = _join_small(scored, thresholds.select(*key, "threshold"), key, "left")
+    flagged = F.coalesce(F.col("score") >= F.col("threshold"), F.lit(False))
+    return joined.withColumn("predicted", flagged.cast("int"))
 
 
 def confusion_counts(decided: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -245,7 +253,7 @@ def leaderboard(report: DataFrame, thresholds: DataFrame) -> DataFrame:
             for m in LEADERBOARD_METRICS
         ]
     )
-    joined = wide.join(thresholds.select("model_name", "threshold", F.col("best_f1").alias("valid_best_f1")), "model_name")
+    joined = wide.join(thresholds.select("model_name", "threshold", F.col("best_f1").alias("valid_best_f1")), "model_name", "left")
     # one row per model: the window spans the (small) list of models
     rank = F.row_number().over(Window.orderBy(F.col("valid_pr_auc").desc_nulls_last(), F.col("model_name")))
     return joined.select(

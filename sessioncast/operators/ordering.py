@@ -1,11 +1,11 @@
 """Exact running totals and row positions without an unpartitioned window.
 
 A window ordered over a whole table (or over one huge group) sends every row
-to one task.  Here rows are first cut into ordered range buckets whose edges
-come from a bounded sample and are fixed as literals.  The window then runs
-inside each (group, bucket), and the totals of the earlier buckets of the
-same group are added through a join against a table with one row per
-(group, bucket).  Bucket edges only affect balance, never the result.
+to one task.  Here a large table is first range-partitioned by group and order
+keys into slices, and these are written down.  The window then runs inside
+each (slice, group), and the totals of the group's earlier slices are added
+through a join against a table with one row per (slice, group).  Where the
+slices are cut only affects balance, never the result.
 
 Order keys must be non-null and, for a deterministic result, unique within
 a group (add a tie-breaker such as a session id).
@@ -18,60 +18,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Rows a single window task handles before the table is cut into buckets.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets, which bounds the sample and the literal edge array.
-MAX_BUCKETS = 4096
-# Sampled keys per bucket when choosing edges.
-SAMPLES_PER_BUCKET = 32
-
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
+from sessioncast.session import materialize
 
-def _key_parts(df: DataFrame, order_by: Sequence[tuple[str, bool]]) -> list[tuple[str, Column, T.DataType]]:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    parts = []
-    for i, (name, ascending) in enumerate(order_by):
-        dtype = types[name]
-        col = F.col(name)
-        if not ascending:
-            if not isinstance(dtype, _NUMERIC):
-                raise ValueError(f"descending order needs a numeric column, got {name}: {dtype}")
-            col = -col
-        parts.append((f"k{i}", col, dtype))
-    return parts
+# Rows a single window task handles before the table is cut into slices.
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
 def _order_columns(order_by: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order_by]
 
 
-def _bucket_expr(df: DataFrame, order_by, n_buckets: int, n_rows: int) -> Column | None:
-    parts = _key_parts(df, order_by)
-    key = F.struct(*[col.alias(alias) for alias, col, _ in parts])
-    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / max(n_rows, 1))
-    sample = df.select(key.alias("key")).sample(False, fraction, seed=17).collect()
-    keys = sorted(tuple(r["key"]) for r in sample)
-    if len(keys) < 2:
-        return None
-    edges = []
-    for b in range(1, n_buckets):
-        edge = keys[min(len(keys) - 1, b * len(keys) // n_buckets)]
-        if not edges or edge > edges[-1]:
-            edges.append(edge)
-    if not edges:
-        return None
-    lits = F.array(
-        *[
-            F.struct(*[F.lit(v).cast(dtype).alias(alias) for v, (alias, _, dtype) in zip(edge, parts)])
-            for edge in edges
-        ]
-    )
-    return F.size(F.filter(lits, lambda e: e <= key))
-
-
 def running_sum(
     df: DataFrame,
     order_by: Sequence[tuple[str, bool]],
@@ -87,40 +44,35 @@ def running_sum(
     """
     partition_by = list(partition_by)
     orders = _order_columns(order_by)
-    base = df.select("*", *[expr.alias(f"__v_{name}") for name, expr in sums.items()])
-    n_rows = base.count()
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / max(rows_per_bucket, 1))))
-    bucket = _bucket_expr(base, order_by, n_buckets, n_rows) if n_buckets > 1 else None
     value_cols = [f"__v_{name}" for name in sums]
-
-    if bucket is None:
-        w = Window.partitionBy(*partition_by).orderBy(*orders).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        out = base.select("*", *[F.sum(c).over(w).alias(name) for c, name in zip(value_cols, sums)])
-        return out.drop(*value_cols)
-
-    b = base.withColumn("__bucket", bucket)
-    w = Window.partitionBy("__bucket", *partition_by).orderBy(*orders).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = b.select("*", *[F.sum(c).over(w).alias(f"__loc_{c}") for c in value_cols])
-    totals = b.groupBy("__bucket", *partition_by).agg(*[F.sum(c).alias(f"__tot_{c}") for c in value_cols])
-    wt = Window.partitionBy(*partition_by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # Written once, so that counting, cutting and summing don't compute the input again.
+    base = materialize(df.select("*", *[expr.alias(c) for expr, c in zip(sums.values(), value_cols)]))
+    slices = math.ceil(base.count() / max(rows_per_bucket, 1))
+
+    def totals_along(frame: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*orders).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return frame.select("*", *[F.sum(c).over(w).alias(name) for c, name in zip(value_cols, names)])
+
+    if slices <= 1:
+        return totals_along(base, partition_by, list(sums)).drop(*value_cols)
+
+    ranged = base.repartitionByRange(slices, *partition_by, *orders)
+    ranged = materialize(ranged.withColumn("__slice", F.spark_partition_id()))
+    local = totals_along(ranged, ["__slice", *partition_by], [f"__loc_{c}" for c in value_cols])
+    totals = ranged.groupBy("__slice", *partition_by).agg(*[F.sum(c).alias(f"__tot_{c}") for c in value_cols])
+    wt = Window.partitionBy(*partition_by).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(
-        F.col("__bucket").alias("__pb"),
+        F.col("__slice").alias("__ps"),
         *[F.col(p).alias(f"__pg_{p}") for p in partition_by],
         *[F.coalesce(F.sum(f"__tot_{c}").over(wt), F.lit(0)).alias(f"__pri_{c}") for c in value_cols],
     )
-    cond = F.col("__bucket") == F.col("__pb")
+    cond = F.col("__slice") == F.col("__ps")
     for p in partition_by:
         cond = cond & F.col(p).eqNullSafe(F.col(f"__pg_{p}"))
-    joined = local.join(prior, cond, "left")
-    out = joined.select(
+    return local.join(prior, cond, "left").select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"__loc_{c}") + F.col(f"__pri_{c}")).alias(name) for c, name in zip(value_cols, sums)],
     )
-    return out
 
 
 def with_position(

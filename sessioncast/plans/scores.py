@@ -366,6 +366,28 @@ def _winner(sc: DataFrame) -> tuple[str, float] | None:
     return (top[0]["model"], top[0]["threshold"]) if top else None
 
 
+class QualityGateError(RuntimeError):
+    """Raised when the winning model's test quality falls too far below its validation quality."""
+
+
+def model_quality_gate(spark: SparkSession, folder: str, tolerance: float = 0.05) -> DataFrame:
+    """The winner's drop in PR-AUC from validation to test, and whether it is within ``tolerance``.
+
+    A drop that can't be measured doesn't pass.
+    """
+    winner = _leaderboard(scores(spark, folder)).where("rank = 1").select("model", "valid_pr_auc", "test_pr_auc")
+    drop = F.col("valid_pr_auc") - F.col("test_pr_auc")
+    measured = winner.withColumns({"drop": drop, "tolerance": F.lit(float(tolerance))})
+    return measured.withColumn("passed", F.coalesce(F.col("drop") <= F.col("tolerance"), F.lit(False)))
+
+
+def require_quality(gate: DataFrame) -> None:
+    """End the run with an error unless the gate's row has passed; no scores at all fail as well."""
+    rows = gate.collect()
+    if not rows or not rows[0]["passed"]:
+        raise QualityGateError(f"the model quality gate did not pass: {rows[0].asDict() if rows else 'no scores'}")
+
+
 def winner_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Test scores of the top-ranked model, with its threshold."""
     sc = scores(spark, folder)

@@ -31,7 +31,7 @@ def write_feature_table(frame: DataFrame, path: str, buckets: int = DEFAULT_BUCK
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*feat.FEATURE_FRAME_COLUMNS)
+    return spark.read.parquet(path).where("session_id IS NOT NULL").select(*feat.FEATURE_FRAME_COLUMNS)
 
 
 def merge_increment(
@@ -46,6 +46,9 @@ def merge_increment(
     kept = table.join(touched_buckets, "bucket", "left_semi").join(touched, "session_id", "left_anti")
     new_parts = kept.select(*feat.FEATURE_FRAME_COLUMNS).unionByName(recomputed).withColumn("bucket", _bucket(buckets))
     new_parts = materialize(new_parts)
+    # Only buckets with rows are overwritten, so an emptied one gets a row without a session.
+    emptied = touched_buckets.join(new_parts.select("bucket").distinct(), "bucket", "left_anti")
+    new_parts = new_parts.unionByName(materialize(emptied), allowMissingColumns=True)
     new_parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 

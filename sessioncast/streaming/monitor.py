@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from sessioncast.session import use_utc
 from sessioncast.streaming.common import batch_writer, file_stream, read_latest, run_until_caught_up
 
-# Replayed log rows are exact copies (same scored_at) and arrive in scored_at order.
-COPY_DELAY = "1 hour"
-
 
 def run_score_monitor(
     spark: SparkSession, source_dir: str, schema, output: str, checkpoint: str, max_files: int = 1
 ) -> None:
+    """Keep daily counts and errors per model.
+
+    Replayed log rows are dropped however late they come, so the state has a
+    key for each scored session.
+    """
     use_utc(spark)
     log = file_stream(spark, source_dir, schema, max_files)
-    distinct = log.withWatermark("scored_at", COPY_DELAY).dropDuplicatesWithinWatermark(["model_name", "session_id"])
+    distinct = log.dropDuplicates(["model_name", "session_id"])
     has = F.col("score").isNotNull()
     daily = distinct.groupBy("model_name", F.to_date("scored_at").alias("score_date")).agg(
         F.count("score").alias("sessions"),

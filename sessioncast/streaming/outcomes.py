@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from sessioncast.session import use_utc
 from sessioncast.streaming.common import batch_writer, file_stream, read_latest, run_until_caught_up
 
-# Copies of an event are equal in every column, ingested_at included, and the
-# stream arrives in ingested_at order, so copies meet within this delay.
-COPY_DELAY = "1 hour"
-
 
 def run_session_outcomes(
     spark: SparkSession, source_dir: str, schema, output: str, checkpoint: str, max_files: int = 1
@@ -39,16 +35,17 @@ def session_outcomes(spark: SparkSession, output: str) -> DataFrame:
 def run_session_starts(
     spark: SparkSession, source_dir: str, schema, output: str, checkpoint: str, max_files: int = 1
 ) -> None:
-    """Keep each session's earliest event time, conversion flag and distinct event count."""
+    """Keep each session's earliest event time, conversion flag and distinct event count.
+
+    All three are unchanged by repeated events and take events in any order,
+    however late.
+    """
     use_utc(spark)
     events = file_stream(spark, source_dir, schema, max_files)
-    distinct = events.withWatermark("ingested_at", COPY_DELAY).dropDuplicatesWithinWatermark(
-        ["session_id", "event_index"]
-    )
-    sessions = distinct.groupBy("session_id").agg(
+    sessions = events.groupBy("session_id").agg(
         F.min("timestamp_utc").alias("started_at"),
         F.max(F.when(F.col("is_conversion") == 1, 1).otherwise(0)).cast("int").alias("converted"),
-        F.count(F.lit(1)).alias("events"),
+        F.size(F.collect_set("event_index")).cast("long").alias("events"),
     )
     writer = sessions.writeStream.outputMode("update").foreachBatch(batch_writer(output))
     run_until_caught_up(writer, checkpoint)
