@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessioncast.llm.words import encoded
+from sessioncast.llm.words import encoded, small_batches
 from sessioncast.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -167,6 +167,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of every whole text (empty for null); a column named ids is replaced."""
 
+    small_batches(docs)
+
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = vocabulary.encoder()

@@ -228,6 +228,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``SECTION`` words appears once for each leaked section.  A column named
     leaks is replaced; other columns stay.
     """
+    W.small_batches(docs)
     spark = docs.sparkSession
     weights = term_weights(docs)
     shared_weights = spark.sparkContext.broadcast(weights)

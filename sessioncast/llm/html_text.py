@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessioncast.llm.words import small_batches
 from sessioncast.sources.tables import read_table
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -161,6 +162,7 @@ def main_text(html: str | None) -> str:
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of ``html`` (empty for null or without content); a column named text is replaced."""
+    small_batches(pages)
     return pages.withColumn("text", F.pandas_udf(lambda htmls: pd.Series([main_text(h) for h in htmls], dtype=object), "string")("html"))
 
 

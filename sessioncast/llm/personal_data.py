@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.llm.tagger import Tagger, character_codes
+from sessioncast.llm.words import small_batches
 from sessioncast.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -199,6 +200,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     named personal_data is replaced; other columns stay.  Without a tagger, one
     is trained on these documents.
     """
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(tagger or fit_tagger(docs))
 
     @F.pandas_udf(SPAN_TYPE)

@@ -106,6 +106,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     zero.  With labels of one kind every score is near that label; without
     labels it is near 0.  Columns named score or predicted are replaced.
     """
+    W.small_batches(docs)
     sample = W.labelled(docs, W.training_labels(labels, "quality", LABEL_LIMIT)).toPandas()
     weights, curve = fit_quality(sample["text"].tolist(), sample["label"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(weights)

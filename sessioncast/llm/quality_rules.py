@@ -104,6 +104,7 @@ def apply_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     enough to broadcast.  A null text has no words and fails the word minimum.
     A column named rules is replaced; other columns stay.
     """
+    W.small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(target_ratios(docs, trusted))
 
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.llm.components import connected_components
-from sessioncast.llm.words import encoded
+from sessioncast.llm.words import encoded, small_batches
 from sessioncast.session import materialize
 from sessioncast.sources.tables import read_table
 
@@ -57,6 +57,8 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """(doc_id, text_hash, fingerprint) of every whole text, the fingerprint as a signed 64-bit number."""
 
+    small_batches(docs)
+
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))

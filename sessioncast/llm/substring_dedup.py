@@ -206,6 +206,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     largest.  Repeated rows and texts under one id don't remove each other.  A
     column named dedup is replaced; other columns stay.
     """
+    W.small_batches(docs)
     keyed = _keyed(docs)
     marked = keyed.join(repeated_starts(keyed, window), ["__id", "__copy"], "left")
 

@@ -172,6 +172,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     any.  Without labels of both kinds every score is the share of toxic
     labels, or 0 without labels.  Columns named score or predicted are replaced.
     """
+    W.small_batches(docs)
     spark = docs.sparkSession
     sample = W.training_labels(labels, "toxic", LABEL_LIMIT)
     found = expression_ratios(docs, sample).toArrow()

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.llm.html_text import parse_page
+from sessioncast.llm.words import small_batches
 
 _VERSION = "WARC/1.0\r\n"
 _SEPARATOR = "\r\n\r\n"
@@ -170,6 +171,8 @@ def derived_records(archived: DataFrame) -> DataFrame:
     with the names of the result's are dropped.
     """
 
+    small_batches(archived)
+
     @F.pandas_udf(f"array<{RECORD_TYPE}>")
     def of(records: pd.Series) -> pd.Series:
         return pd.Series([derive(r) for r in records], dtype=object)

@@ -19,6 +19,17 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+TEXTS_PER_BATCH = 1_000  # texts that a Python worker gets at once, unless the session allows fewer
+
+
+def small_batches(frame: DataFrame) -> None:
+    """Let the session pass rows to Python in small batches, as texts are long and workers share an executor's memory."""
+    conf = frame.sparkSession.conf
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, TEXTS_PER_BATCH)
+
+
 def encoded(text: str | None) -> bytes:
     """UTF-8 bytes of a text; null is the empty text."""
     return text.encode("utf-8") if text else b""
