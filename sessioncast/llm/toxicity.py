@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.llm import words as W
+from sessioncast.session import discard, scratch_path
 from sessioncast.sources.tables import read_table
 
 LABEL_LIMIT = 60_000  # labelled documents the class models are learned from
@@ -70,14 +71,19 @@ def _discounted(count: str) -> tuple:
     return c - free, free
 
 
-def expression_ratios(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """(code, ratio): log-likelihood ratio, toxic over ordinary, of each n-gram seen in labelled documents."""
-    grams = (
+def expression_ratios(docs: DataFrame, sample: DataFrame, path: str) -> DataFrame:
+    """(code, ratio): log-likelihood ratio, toxic over ordinary, of each n-gram seen in labelled documents.
+
+    The counts are written to ``path``, as several steps read them.
+    """
+    counts = (
         W.labelled(docs, sample, "left")
         .mapInPandas(_count_grams, "code long, ordinary long, toxic long, total long")
         .groupBy("code")
         .agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "total")])
     )
+    counts.write.parquet(path)
+    grams = docs.sparkSession.read.parquet(path)
     grams = grams.withColumn("history", F.shiftright("code", 8)).withColumn("short", F.col("code").bitwiseAND(0xFFFFFFFF))
     classes = ("ordinary", "toxic", "total")
     sums = [F.sum(c).alias(f"{c}_all") for c in classes]
@@ -175,7 +181,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     W.small_batches(docs)
     spark = docs.sparkSession
     sample = W.training_labels(labels, "toxic", LABEL_LIMIT)
-    found = expression_ratios(docs, sample).toArrow()
+    path = scratch_path(spark, "expressions")
+    found = expression_ratios(docs, sample, path).toArrow()
+    discard(spark, path)
     table = GramTable(found["code"].to_numpy(), found["ratio"].to_numpy())
     shared = spark.sparkContext.broadcast(table)
 
