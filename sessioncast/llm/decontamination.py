@@ -3,12 +3,13 @@
 Benchmark texts are cut into sections, and these into passages of ``2 * STEP``
 words.  A randomised singular value decomposition of the passages' TF-IDF
 matrix gives a latent space.  Every document is folded into it as overlapping
-passages, and those whose cosine with a benchmark passage reaches ``COSINE`` are
-candidates.  Each is then held against the whole section by the longest common
+passages, and those whose cosine with a benchmark passage reaches ``COSINE``, or
+that hold ``HELD`` of its squared length whatever stands around it, are candidates.  Each is then held against the whole section by the longest common
 subsequence of words: a long one is a copy, a shorter one is a paraphrase if
 the passage also has the item's answer.
 
-Term weights count the words of all documents.  Large benchmarks have many
+Terms weigh by their inverse document frequency, which is above zero for all of
+them: an item that very many documents quote still has a place.  Large benchmarks have many
 latent spaces, factorised in tasks of their own, so a space and what executors
 receive at once stay small.  Documents are never compared with each other, nor moved.
 """
@@ -32,6 +33,7 @@ from sessioncast.sources.tables import read_table
 STEP = 24  # words from one passage to the next; a passage has twice as many
 SECTION = 192  # words of a benchmark text that are judged together
 COSINE = 0.12  # least latent similarity of a candidate
+HELD = 0.3  # part of a benchmark passage's squared length that makes a candidate among any other words
 COPY = 0.8  # share of a section's words that a copy has in the same order
 PARAPHRASE = 0.6  # the same for a paraphrase, which must have the answer too
 KEPT = 0.8  # part of every benchmark passage's squared length that the latent space keeps
@@ -39,9 +41,7 @@ SECTIONS_PER_SPACE = 128
 SPACES_PER_PASS = 8
 TERM_BITS = 20  # terms are hashed into 2**TERM_BITS buckets
 COUNT_BITS = 16  # and counted in 2**COUNT_BITS
-_COMMON = 1e-3  # a term with a larger share of all words has no weight
-_PRIOR = 1_000_000  # words assumed besides those counted, so that a small corpus has rare words too
-_HELD = 1 << 16  # words compared at once
+_AT_ONCE = 1 << 16  # words compared at once
 _PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 LEAK_TYPE = "array<struct<item_id: long, cosine: double, share: double, kind: string>>"
 
@@ -52,20 +52,28 @@ def plain_words(text: str | None) -> np.ndarray:
 
 
 def term_weights(docs: DataFrame) -> np.ndarray:
-    """Weight of each count bucket: how much rarer than a common word its terms are, over all documents."""
+    """Smoothed inverse document frequency of each count bucket, at least log 2.
+
+    Texts with the same set of terms count once, however many copies there are.
+    """
+
+    @F.pandas_udf("binary")
+    def terms(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(W.bucket_of(plain_words(t), COUNT_BITS)).astype(np.uint16).tobytes() for t in texts], dtype=object)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
+        total = np.zeros((1 << COUNT_BITS) + 1, np.int64)  # the last one counts texts
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(W.bucket_of(plain_words(text), COUNT_BITS), minlength=1 << COUNT_BITS)
+            total[:-1] += np.bincount(np.frombuffer(b"".join(batch["terms"]), np.uint16), minlength=1 << COUNT_BITS)
+            total[-1] += len(batch)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": used, "n": total[used]})
 
-    rows = docs.select("text").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.ones(1 << COUNT_BITS)
+    distinct = docs.select(terms("text").alias("terms")).distinct()
+    rows = distinct.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.ones((1 << COUNT_BITS) + 1)
     counts[rows["bucket"]] += rows["n"]
-    return np.maximum(np.log(_COMMON * (counts.sum() + _PRIOR) / counts), 0).astype(np.float32)
+    return np.log1p(counts[-1] / counts[:-1]).astype(np.float32)
 
 
 def answer_of(text: str) -> str:
@@ -123,36 +131,33 @@ class LatentSpace:
         np.add.at(matrix, (np.repeat(np.arange(len(passages)), [len(b) for b in buckets]), slots), 1)
         weight = weights[self.terms >> (TERM_BITS - COUNT_BITS)]
         matrix *= weight
-        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-        used = weight > 0
-        self.terms, matrix = self.terms[used], matrix[:, used]
-        basis = latent_basis(matrix) if len(self.terms) else np.zeros((0, 1), np.float32)
+        self.lengths = np.linalg.norm(matrix, axis=1)
+        matrix /= self.lengths[:, None]
+        basis = latent_basis(matrix)
         self.latent = matrix @ basis
-        self.folding = basis * weight[used, None]  # adds up to the latent position of a passage
+        # Adds up to the latent position of a passage; the last row is for all other terms.
+        self.folding = np.vstack([basis * weight[:, None], np.zeros((1, basis.shape[1]), np.float32)])
 
-    def candidates(self, terms: np.ndarray, blocks: np.ndarray, joined: np.ndarray, lengths: np.ndarray) -> tuple:
+    def candidates(self, terms: np.ndarray, joined: np.ndarray, lengths: np.ndarray) -> tuple:
         """(window, section, cosine) of near passages.
 
-        ``blocks`` numbers the block of each term, ``joined`` tells whether the
-        next block continues the text, and ``lengths`` are those of the windows.
+        ``terms`` has a row for each block, ``joined`` tells whether the next
+        block continues the text, and ``lengths`` are those of the windows.
         """
-        slots = self.table[terms]
-        known = np.flatnonzero(slots >= 0)
-        if not len(known):
-            return ()
-        at, first = np.unique(blocks[known], return_index=True)
-        folded = np.zeros((len(joined) + 1, self.folding.shape[1]), np.float32)
-        folded[at] = np.add.reduceat(self.folding[slots[known]], first)
-        windows = folded[:-1] + folded[1:] * joined[:, None]
-        cosines = (windows @ self.latent.T) / lengths[:, None]
-        window, passage = np.nonzero(cosines >= COSINE)
-        return window, self.section[passage], cosines[window, passage]
+        folded = np.zeros((len(terms), self.folding.shape[1]), np.float32)
+        for column in self.table[terms].T:
+            folded += self.folding[column]
+        windows = folded + np.roll(folded, -1, axis=0) * joined[:, None]
+        common = windows @ self.latent.T
+        window, passage = np.nonzero(common >= np.minimum(COSINE * lengths[:, None], HELD * self.lengths))
+        return window, self.section[passage], common[window, passage] / lengths[window]
 
     def open(self) -> None:
-        """Prepare the lookup table of terms, once in each process."""
+        """Prepare the lookup table of terms and the sections' words, once in each process."""
         if not hasattr(self, "table"):
-            self.table = np.full(1 << TERM_BITS, -1, np.int32)
+            self.table = np.full((1 << TERM_BITS) + 1, -1, np.int32)
             self.table[self.terms] = np.arange(len(self.terms))
+            self.plain = [s.view(np.uint64).tolist() for s in self.sections]
 
 
 def common_words(section: np.ndarray, text: np.ndarray) -> int:
@@ -178,17 +183,23 @@ def find_leaks(texts: list[str | None], spaces: list[LatentSpace], weights: np.n
         blocks = np.concatenate([np.arange(len(w)) // STEP + end - size for w, end, size in zip(words, ends, sizes)])
         terms = W.bucket_of(np.concatenate(words), TERM_BITS)
         weight = weights[terms >> (TERM_BITS - COUNT_BITS)]
+        rows = np.full((ends[-1], STEP), 1 << TERM_BITS)  # short blocks are filled up with a term that no space has
+        rows[blocks, np.concatenate([np.arange(len(w)) % STEP for w in words])] = terms
         joined = np.ones(ends[-1], np.float32)
         joined[ends - 1] = 0
         squares = np.bincount(blocks, weight.astype(float) ** 2, ends[-1] + 1)
         lengths = np.sqrt(np.maximum(squares[:-1] + squares[1:] * joined, 1e-9)).astype(np.float32)
-        heavy = weight > 0
-        terms, blocks = terms[heavy], blocks[heavy]
         for number, space in enumerate(spaces):
-            for window, section, cosine in zip(*space.candidates(terms, blocks, joined, lengths)):
-                piece = int(np.searchsorted(ends, window, "right"))
-                text, start, whole = pieces[piece]
-                start += (window - ends[piece] + sizes[piece]) * STEP
+            last = -1
+            for window, section, cosine in zip(*(found.tolist() for found in space.candidates(rows, joined, lengths))):
+                if window != last:
+                    last = window
+                    piece = int(np.searchsorted(ends, window, "right"))
+                    text, start, whole = pieces[piece]
+                    start += int(window - ends[piece] + sizes[piece]) * STEP
+                    around = set(whole[max(0, start - 2 * SECTION) : start + 2 * STEP + 2 * SECTION].tolist())
+                if sum(map(around.__contains__, space.plain[section])) < PARAPHRASE * len(space.plain[section]):
+                    continue  # too few of the words are there, in whatever order
                 wanted = space.sections[section]
                 before = leaks[text].get((number, section), (0.0, 0.0, ""))
                 if before[1] == 1:
@@ -204,11 +215,11 @@ def find_leaks(texts: list[str | None], spaces: list[LatentSpace], weights: np.n
     pieces, words, size = [], [], 0
     for number, text in enumerate(texts):
         whole = plain_words(text)
-        for at in range(0, len(whole), _HELD):  # the pieces of a long text overlap by half a passage
+        for at in range(0, len(whole), _AT_ONCE):  # the pieces of a long text overlap by half a passage
             pieces.append((number, at, whole))
-            words.append(whole[at : at + _HELD + STEP])
+            words.append(whole[at : at + _AT_ONCE + STEP])
             size += len(words[-1])
-            if size >= _HELD:
+            if size >= _AT_ONCE:
                 compare(pieces, words)
                 pieces, words, size = [], [], 0
     if pieces:
@@ -223,8 +234,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``leaks``: the benchmark items that each document gives away, with cosine, share of common words and kind.
 
     Null and empty texts leak nothing, and benchmark rows without an id or
-    without words can't be leaked; nor can sections that have only words so
-    common that each is over a thousandth of all text.  An item longer than
+    without words can't be leaked.  An item longer than
     ``SECTION`` words appears once for each leaked section.  A column named
     leaks is replaced; other columns stay.
     """

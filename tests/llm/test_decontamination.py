@@ -74,3 +74,20 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert leaks.mark_leaks(docs, some.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert [r.leaks for r in leaks.mark_leaks(some, none).collect()] == [[]]
+
+
+def test_item_quoted_in_a_third_of_many_short_documents(spark):
+    # Made-up words; every document around the quote has words of its own.
+    item = [f"quoted{i}" for i in range(39)]
+    docs = [(i, " ".join([f"w{i}x{k}" for k in range(30)] + item * (i % 3 == 0) + [f"v{i}x{k}" for k in range(30)])) for i in range(1500)]
+    docs += [(i, " ".join(item)) for i in range(3000, 3500)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = leaks.mark_leaks(frame, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).where("size(leaks) > 0")
+    assert {r.doc_id for r in found.collect()} == {i for i, _ in docs if i >= 3000 or i % 3 == 0}
+
+
+def test_every_term_has_weight(spark):
+    docs = spark.createDataFrame([("a b",)] * 50 + [("a c",), (None,)], "text string")
+    weights = leaks.term_weights(docs)
+    a, b, c = weights[leaks.W.bucket_of(leaks.plain_words("a b c"), leaks.COUNT_BITS)]
+    assert 0 < a < b == c
