@@ -1,7 +1,7 @@
 """Documents that give away benchmark items, as copies or as paraphrases.
 
-Benchmark texts are cut into sections, and these into passages of ``2 * STEP``
-words.  A randomised singular value decomposition of the passages' TF-IDF
+Short benchmark texts are one section each, and longer ones are cut into sections
+that overlap.  Sections consist of one or two passages of up to ``2 * STEP`` words.  A randomised singular value decomposition of the passages' TF-IDF
 matrix gives a latent space.  Every document is folded into it as overlapping
 passages, and those whose cosine with a benchmark passage reaches ``COSINE``, or
 that hold ``HELD`` of its squared length whatever stands around it, are candidates.  Each is then held against the whole section by the longest common
@@ -31,7 +31,8 @@ from sessioncast.session import materialize
 from sessioncast.sources.tables import read_table
 
 STEP = 24  # words from one passage to the next; a passage has twice as many
-SECTION = 192  # words of a benchmark text that are judged together
+WHOLE = 3 * STEP  # words of the longest benchmark text that is judged as a whole; longer ones are judged by passages
+REACH = 192  # words around a passage of a long text among which its answer counts
 COSINE = 0.12  # least latent similarity of a candidate
 HELD = 0.3  # part of a benchmark passage's squared length that makes a candidate among any other words
 COPY = 0.8  # share of a section's words that a copy has in the same order
@@ -82,7 +83,10 @@ def answer_of(text: str) -> str:
 
 
 def benchmark_sections(benchmark: DataFrame) -> DataFrame:
-    """(item_id, words, answer) of each section, both as arrays of word hashes; texts without words have none."""
+    """(item_id, words, answer, reach) of each section, with arrays of word hashes; texts without words have none.
+
+    The sections of a long text overlap by half, so one of them lies within any quote of three ``STEP``s.
+    """
     answers = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,13 +94,16 @@ def benchmark_sections(benchmark: DataFrame) -> DataFrame:
             rows = []
             for item, text, answer in zip(batch["item_id"], batch["text"], batch["answer"]):
                 words = plain_words(text).view(np.int64)
-                answer = plain_words(answer or answer_of(text or "")).view(np.int64)[:SECTION]
-                parts = max(1, round(len(words) / SECTION))
-                rows += [(item, part, answer) for part in np.array_split(words, parts) if len(part)]
-            yield pd.DataFrame(rows, columns=["item_id", "words", "answer"])
+                answer = plain_words(answer or answer_of(text or "")).view(np.int64)[:REACH]
+                if len(words) > WHOLE:
+                    last = len(words) - 2 * STEP
+                    rows += [(item, words[at : at + 2 * STEP], answer, REACH) for at in [*range(0, last, STEP), last]]
+                elif len(words):
+                    rows.append((item, words, answer, len(words)))
+            yield pd.DataFrame(rows, columns=["item_id", "words", "answer", "reach"])
 
     items = benchmark.select(F.col("item_id").cast("long"), "text", answers.alias("answer")).where("item_id IS NOT NULL").distinct()
-    return items.mapInPandas(cut, "item_id long, words array<long>, answer array<long>")
+    return items.mapInPandas(cut, "item_id long, words array<long>, answer array<long>, reach int")
 
 
 def latent_basis(matrix: np.ndarray, rank: int = 64) -> np.ndarray:
@@ -121,8 +128,8 @@ def latent_basis(matrix: np.ndarray, rank: int = 64) -> np.ndarray:
 class LatentSpace:
     """A group of benchmark sections, the latent positions of their passages, and the terms that lead there."""
 
-    def __init__(self, items: list[int], sections: list[np.ndarray], answers: list[np.ndarray], weights: np.ndarray):
-        self.items, self.sections, self.answers = items, sections, answers
+    def __init__(self, items: list[int], sections: list[np.ndarray], answers: list[np.ndarray], reaches: list[int], weights: np.ndarray):
+        self.items, self.sections, self.answers, self.reaches = items, sections, answers, reaches
         passages = [(n, s[at : at + 2 * STEP]) for n, s in enumerate(sections) for at in range(0, max(len(s) - STEP, 1), STEP)]
         self.section = np.array([n for n, _ in passages])
         buckets = [W.bucket_of(p.view(np.uint64), TERM_BITS) for _, p in passages]
@@ -173,6 +180,12 @@ def common_words(section: np.ndarray, text: np.ndarray) -> int:
     return len(section) - row.bit_count()
 
 
+def has_answer(space: LatentSpace, section: int, text: np.ndarray, start: int) -> bool:
+    """Whether the text has the section's answer around the passage at ``start``."""
+    answer, reach = space.answers[section].view(np.uint64), space.reaches[section]
+    return common_words(answer, text[max(0, start - reach) : start + 2 * STEP + reach]) == len(answer)
+
+
 def find_leaks(texts: list[str | None], spaces: list[LatentSpace], weights: np.ndarray) -> list[list[dict]]:
     """Leaked items of each text; an item appears once for each of its leaked sections."""
     leaks: list[dict] = [{} for _ in texts]
@@ -197,7 +210,7 @@ def find_leaks(texts: list[str | None], spaces: list[LatentSpace], weights: np.n
                     piece = int(np.searchsorted(ends, window, "right"))
                     text, start, whole = pieces[piece]
                     start += int(window - ends[piece] + sizes[piece]) * STEP
-                    around = set(whole[max(0, start - 2 * SECTION) : start + 2 * STEP + 2 * SECTION].tolist())
+                    around = set(whole[max(0, start - WHOLE) : start + 2 * STEP + WHOLE].tolist())
                 if sum(map(around.__contains__, space.plain[section])) < PARAPHRASE * len(space.plain[section]):
                     continue  # too few of the words are there, in whatever order
                 wanted = space.sections[section]
@@ -208,8 +221,7 @@ def find_leaks(texts: list[str | None], spaces: list[LatentSpace], weights: np.n
                 near = whole[max(0, start - len(wanted)) : start + 2 * STEP + len(wanted)]
                 share = common_words(wanted.view(np.uint64), near) / len(wanted)
                 kind = "copy" if share >= COPY else "paraphrase"
-                answer = space.answers[section].view(np.uint64)
-                if share > before[1] and (share >= COPY or share >= PARAPHRASE and common_words(answer, near) == len(answer)):
+                if share > before[1] and (share >= COPY or share >= PARAPHRASE and has_answer(space, section, whole, start)):
                     leaks[text][number, section] = (float(cosine), share, kind)
 
     pieces, words, size = [], [], 0
@@ -235,7 +247,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and empty texts leak nothing, and benchmark rows without an id or
     without words can't be leaked.  An item longer than
-    ``SECTION`` words appears once for each leaked section.  A column named
+    ``WHOLE`` words appears once for each leaked section.  A column named
     leaks is replaced; other columns stay.
     """
     W.small_batches(docs)
@@ -246,7 +258,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spaces = -(-sections.count() // SECTIONS_PER_SPACE)
 
     def factorise(rows: pd.DataFrame) -> pd.DataFrame:
-        space = LatentSpace(rows["item_id"].tolist(), rows["words"].tolist(), rows["answer"].tolist(), shared_weights.value)
+        space = LatentSpace(rows["item_id"].tolist(), rows["words"].tolist(), rows["answer"].tolist(), rows["reach"].tolist(), shared_weights.value)
         return pd.DataFrame({"space": [rows["space"].iloc[0]], "content": [pickle.dumps(space)]})
 
     numbered = sections.withColumn("space", F.pmod(F.hash("item_id", "words"), F.lit(max(spaces, 1))))

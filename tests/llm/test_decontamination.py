@@ -91,3 +91,12 @@ def test_every_term_has_weight(spark):
     weights = leaks.term_weights(docs)
     a, b, c = weights[leaks.W.bucket_of(leaks.plain_words("a b c"), leaks.COUNT_BITS)]
     assert 0 < a < b == c
+
+
+def test_quotes_from_anywhere_in_a_long_item(spark):
+    item = [f"long{i}" for i in range(700)]  # made-up words
+    quotes = [(start, length) for length in (60, 100, 200) for start in range(0, 701 - length, 25)]
+    docs = [(n, " ".join(text(80) + item[start : start + length] + text(80))) for n, (start, length) in enumerate([*quotes, (300, 20)])]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    marked = leaks.mark_leaks(frame, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in marked.where("size(leaks) > 0").collect()} == set(range(len(quotes)))
