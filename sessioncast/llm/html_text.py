@@ -5,12 +5,13 @@ headings, list items and the like).  Menus, adverts, comments and other parts
 that tags, roles or class names declare not to be content count as empty.  The
 ratio of text to tags of each block is smoothed with a Gaussian over its
 neighbours, and the blocks above a threshold form the content regions.  The
-innermost element that holds nearly all text of these regions is the article,
-and all its blocks are returned, however short.
+article and main elements are returned if they hold most text of these regions,
+otherwise the smallest element that holds all of them, with all blocks, however short.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from html.parser import HTMLParser
 
@@ -42,19 +43,21 @@ _SKIPPED_NAMES = set(
     "pager widget toolbar skip login".split()
 )
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-SHARE = 0.8  # part of the content regions' text that the article element holds
+SHARE = 0.5  # part of the content regions' text that article and main elements must exceed
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class PageBlocks(HTMLParser):
-    """Collects blocks as (text, tags, path of open containers, is boilerplate)."""
+    """Collects blocks as (text, tags, path of open containers, is boilerplate, is all links)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...], bool, bool]] = []
         self.open: list[tuple[str, bool, int]] = []  # (tag, starts a skipped part, container number or 0)
         self.skipped = self.numbered = self.tags = 0
+        self.articles: set[int] = set()  # container numbers of article and main elements
         self.text: list[str] = []
+        self.plain = False  # the open block has text outside links
         self.title = ""
         self.links: list[str] = []
 
@@ -64,9 +67,10 @@ class PageBlocks(HTMLParser):
             path = tuple(number for _, _, number in self.open if number)
             if self.open and self.open[-1][0] == "title" and not self.title:
                 self.title = text
-            self.blocks.append((text, self.tags, path, self.skipped > 0))
+            self.blocks.append((text, self.tags, path, self.skipped > 0, not self.plain))
             self.tags = 0
         self.text = []
+        self.plain = False
 
     def _is_skipped(self, tag: str, attributes: dict) -> bool:
         if tag in ("html", "body", "article", "main"):
@@ -103,6 +107,8 @@ class PageBlocks(HTMLParser):
         if tag not in _VOID:
             skips = self._is_skipped(tag, attributes)
             self.numbered += 1
+            if tag in ("article", "main"):
+                self.articles.add(self.numbered)
             self.open.append((tag, skips, self.numbered if tag in _CONTAINERS else 0))
             self.skipped += skips
 
@@ -124,6 +130,13 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][0] in ("script", "style")):
             self.text.append(data)
+            self.plain = self.plain or not (data.isspace() or self._in_link())
+
+    def _in_link(self) -> bool:
+        for tag, *_ in reversed(self.open):
+            if tag == "a" or tag not in _INLINE:
+                return tag == "a"
+        return False
 
 
 def parse_page(html: str | None) -> PageBlocks:
@@ -137,22 +150,20 @@ def parse_page(html: str | None) -> PageBlocks:
 def content_blocks(page: PageBlocks) -> list[str]:
     """Texts of the article's blocks, in page order."""
     blocks = page.blocks
-    ratio = np.array([0.0 if skipped else len(text) / max(tags, 1) for text, tags, _, skipped in blocks])
+    ratio = np.array([0.0 if skipped else len(text) / max(tags, 1) for text, tags, _, skipped, _ in blocks])
     if not ratio.any():
         return []
     weights = np.convolve(np.ones(len(ratio)), _KERNEL, "full")[2:-2]
     smooth = np.convolve(ratio, _KERNEL, "full")[2:-2] / weights
     # The lower of spread and mean, so that pages of even paragraphs pass as a whole.
     region = (smooth >= min(smooth.std(), smooth.mean())) & (ratio > 0)
-    held: dict[int, int] = {}
-    total = 0
-    for (text, _, path, _), chosen in zip(blocks, region):
-        if chosen:
-            total += len(text)
-            for number in path:
-                held[number] = held.get(number, 0) + len(text)
-    article = max((n for n, size in held.items() if size >= SHARE * total), default=0)
-    return [text for text, _, path, skipped in blocks if not skipped and (not article or article in path)]
+    chosen = [(len(text), path) for (text, _, path, _, links), near in zip(blocks, region) if near and not links]
+    total = sum(size for size, _ in chosen)
+    if sum(size for size, path in chosen if not page.articles.isdisjoint(path)) > SHARE * total:
+        wanted = page.articles
+    else:
+        wanted = set(os.path.commonprefix([path for _, path in chosen])[-1:])
+    return [text for text, _, path, skipped, _ in blocks if not skipped and (not wanted or not wanted.isdisjoint(path))]
 
 
 def main_text(html: str | None) -> str:

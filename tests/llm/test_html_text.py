@@ -18,6 +18,9 @@ CASES = {
     "<body><div><a href=1>Home</a> <a href=2>News</a></div><div><div><p>Some text that is long enough to count as content.</p></div>"
     "<div><p>And more of it, in another division of the same page.</p><p>Short.</p></div></div><div>Top</div>": "Some text that is long enough to count as content.\n\nAnd more of it, in another division of the same page.\n\nShort.",
     '<article><script>var t="</p>";</script><form>Name <input></form><div class="cookie-notice">We use cookies</div>x<b>y</b> z</article>': "xy z",
+    # A headline outside the element with the body, and a short last section.
+    '<nav>Menu</nav><article><h1>Title</h1><div class="body"><p>A paragraph that is long enough to count as content.</p><p>And one more.</p></div></article>': "Title\n\nA paragraph that is long enough to count as content.\n\nAnd one more.",
+    f"<div><a href=1>Home</a></div><div><h1>Title</h1><section><p>{'First words. ' * 34}</p></section><section><p>{'Last words. ' * 6}</p></section></div>": f"Title\n\n{('First words. ' * 34).strip()}\n\n{('Last words. ' * 6).strip()}",
     "<article>a<!-- hidden --> b <unknown>c</unknown> &am</article>": "a b\n\nc\n\n&am",
 }
 
