@@ -2,8 +2,9 @@
 
 A page is read as a stream of parser events and cut into blocks (paragraphs,
 headings, list items and the like).  Menus, adverts, comments and other parts
-that tags, roles or class names declare not to be content count as empty.  The
-ratio of text to tags of each block is smoothed with a Gaussian over its
+that tags, roles or class names declare not to be content count as empty; names
+don't count on elements that wrap the article, such as "no-sidebar".  The ratio
+of text to tags of each block is smoothed with a Gaussian over its
 neighbours, and the blocks above a threshold form the content regions.  The
 article and main elements are returned if they hold most text of these regions,
 otherwise the smallest element that holds all of them, with all blocks, however short.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -48,12 +50,12 @@ _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class PageBlocks(HTMLParser):
-    """Collects blocks as (text, tags, path of open containers, is boilerplate, is all links)."""
+    """Collects blocks as (text, tags, path of open containers, is boilerplate, is all links, open parts named like boilerplate)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...], bool, bool]] = []
-        self.open: list[tuple[str, bool, int]] = []  # (tag, starts a skipped part, container number or 0)
+        self.blocks: list[tuple[str, int, tuple[int, ...], bool, bool, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # (tag, starts a skipped part, container number or 0, number if named like boilerplate or 0)
         self.skipped = self.numbered = self.tags = 0
         self.articles: set[int] = set()  # container numbers of article and main elements
         self.text: list[str] = []
@@ -64,10 +66,11 @@ class PageBlocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = tuple(number for _, _, number in self.open if number)
+            path = tuple(number for _, _, number, _ in self.open if number)
+            named = tuple(number for *_, number in self.open if number)
             if self.open and self.open[-1][0] == "title" and not self.title:
                 self.title = text
-            self.blocks.append((text, self.tags, path, self.skipped > 0, not self.plain))
+            self.blocks.append((text, self.tags, path, self.skipped > 0, not self.plain, named))
             self.tags = 0
         self.text = []
         self.plain = False
@@ -77,14 +80,17 @@ class PageBlocks(HTMLParser):
             return False
         if tag in _SKIPPED:
             # An article's own header holds its headline.
-            return tag != "header" or not any(t in ("article", "main") for t, _, _ in self.open)
-        if (attributes.get("role") or "").lower() in _SKIPPED_ROLES or "hidden" in attributes:
-            return True
+            return tag != "header" or not any(t in ("article", "main") for t, *_ in self.open)
+        return (attributes.get("role") or "").lower() in _SKIPPED_ROLES or "hidden" in attributes
+
+    def _is_named(self, tag: str, attributes: dict) -> bool:
+        if tag in ("html", "body", "article", "main", "header"):
+            return False
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         return names != " " and any(n.lower() in _SKIPPED_NAMES for n in _NAME.findall(names))
 
     def _close(self, depth: int) -> None:
-        self.skipped -= sum(skips for _, skips, _ in self.open[depth:])
+        self.skipped -= sum(skips for _, skips, *_ in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -109,7 +115,8 @@ class PageBlocks(HTMLParser):
             self.numbered += 1
             if tag in ("article", "main"):
                 self.articles.add(self.numbered)
-            self.open.append((tag, skips, self.numbered if tag in _CONTAINERS else 0))
+            named = self._is_named(tag, attributes)
+            self.open.append((tag, skips, self.numbered if tag in _CONTAINERS else 0, self.numbered if named else 0))
             self.skipped += skips
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -147,9 +154,39 @@ def parse_page(html: str | None) -> PageBlocks:
     return page
 
 
+def wrapping_parts(page: PageBlocks) -> set[int]:
+    """Parts named like boilerplate that hold most of the page's text, or else the longest article or main element.
+
+    Text in a part within a part counts for the inner one, so a long list of comments isn't taken for a wrapper.
+    Nor is a part inside an article, or a single block beside one, such as a long advert.
+    """
+    articles: Counter = Counter()
+    parts: Counter = Counter()
+    blocks: Counter = Counter()
+    around: dict[int, tuple[int, ...]] = {}  # the named parts that an article or part lies in
+    for text, _, path, skipped, _, named in page.blocks:
+        if skipped:
+            continue
+        article = next((number for number in path if number in page.articles), 0)
+        part = named[-1] if named else 0
+        if article and part < article:
+            articles[article] += len(text)
+            around[article] = named
+        if article and part > article:
+            part = 0
+        parts[part] += len(text)
+        blocks[part] += 1
+        around.setdefault(part, named)
+    for part, size in parts.items():
+        if part and size > parts.total() / 2 and (blocks[part] > 1 or not articles):
+            return set(around[part])
+    return {number for article, _ in articles.most_common(1) for number in around[article]}
+
+
 def content_blocks(page: PageBlocks) -> list[str]:
     """Texts of the article's blocks, in page order."""
-    blocks = page.blocks
+    wrapping = wrapping_parts(page)
+    blocks = [(text, tags, path, skipped or not wrapping.issuperset(named), links) for text, tags, path, skipped, links, named in page.blocks]
     ratio = np.array([0.0 if skipped else len(text) / max(tags, 1) for text, tags, _, skipped, _ in blocks])
     if not ratio.any():
         return []

@@ -21,6 +21,13 @@ CASES = {
     # A headline outside the element with the body, and a short last section.
     '<nav>Menu</nav><article><h1>Title</h1><div class="body"><p>A paragraph that is long enough to count as content.</p><p>And one more.</p></div></article>': "Title\n\nA paragraph that is long enough to count as content.\n\nAnd one more.",
     f"<div><a href=1>Home</a></div><div><h1>Title</h1><section><p>{'First words. ' * 34}</p></section><section><p>{'Last words. ' * 6}</p></section></div>": f"Title\n\n{('First words. ' * 34).strip()}\n\n{('Last words. ' * 6).strip()}",
+    # Names of wrappers around the article, and of parts beside it.
+    '<div class="no-sidebar"><article><p>Some text.</p></article><div class="sidebar">Links</div></div>': "Some text.",
+    '<div class="content with-sidebar"><div id="no-ads"><h1>Title</h1><p>Text without an article element.</p></div><div class="sidebar">Links</div></div>': "Title\n\nText without an article element.",
+    '<p>The text of the page.</p><div class="comments"><div class="comment">A longer remark on it.</div><div class="comment">And a longer answer.</div></div>': "The text of the page.",
+    '<article><p>The text of the page.</p></article><div class="comments"><article>A remark.</article></div>': "The text of the page.",
+    '<div class="with-sidebar"><h1>Title</h1><p>The text of the page.</p></div><div class="related"><article>Next</article></div>': "Title\n\nThe text of the page.",
+    '<div class="ad">A much longer text that nobody wants to read.</div><article>Short.</article>': "Short.",
     "<article>a<!-- hidden --> b <unknown>c</unknown> &am</article>": "a b\n\nc\n\n&am",
 }
 
