@@ -18,6 +18,7 @@ import json
 import re
 import uuid
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from sessioncast.llm.words import small_batches
 
 _VERSION = "WARC/1.0\r\n"
 _SEPARATOR = "\r\n\r\n"
+_START = "WARC/1."  # of every record; a digit and a line end follow
 RECORD_TYPE = (
     "struct<warc_type: string, record_id: string, refers_to: string, target_uri: string, date: string, "
     "content_type: string, payload_digest: string, block_digest: string, content: string, record: string>"
@@ -39,20 +41,38 @@ def sha1_digest(block: bytes) -> str:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """(record binary) of every record of WARC files, plain or compressed record by record.
+    """(record binary) of every record of WARC/1.0 and 1.1 files, plain or compressed record by record.
 
     Records are split where one ends and the next begins; a payload that itself
-    contains this exact sequence is split there as well.
+    contains this exact sequence, with a whole version line, is split there as well.
     """
-    lines = spark.read.option("lineSep", _SEPARATOR + _VERSION).text(path)
-    version = F.lit(_VERSION.encode())
-    whole = F.when(F.substring(F.col("value").cast("binary"), 1, len(_VERSION)) == version, F.col("value").cast("binary"))
-    return lines.select(F.coalesce(whole, F.concat(version, F.col("value").cast("binary"))).alias("record"))
+    start, gap = _START.encode(), (_SEPARATOR + _START).encode()
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A payload may have a paragraph that begins like a version line: such pieces go back to their record.
+        parts: list[bytes] = []
+        for batch in batches:
+            records = []
+            for piece in batch["piece"]:
+                piece = piece.removeprefix(start)
+                if parts and not re.match(rb"\d\r\n", piece):
+                    parts += [gap, piece]
+                    continue
+                if parts:
+                    records.append(b"".join(parts))
+                parts = [start, piece]
+            yield pd.DataFrame({"record": records})
+        if parts:
+            yield pd.DataFrame({"record": [b"".join(parts)]})
+
+    pieces = spark.read.option("lineSep", _SEPARATOR + _START).text(path).select(F.col("value").cast("binary").alias("piece"))
+    small_batches(pieces)
+    return pieces.mapInPandas(join, "record binary")
 
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the ``record`` column of derived records as WARC files; ``path`` must not exist."""
-    records.select("record").write.option("lineSep", _SEPARATOR).text(path, compression=compression)
+    """Write the ``record`` column, text or binary, as WARC files; ``path`` must not exist."""
+    records.select(F.col("record").cast("string")).write.option("lineSep", _SEPARATOR).text(path, compression=compression)
 
 
 def build_record(headers: dict[str, str | None], block: bytes) -> bytes:

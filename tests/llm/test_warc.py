@@ -47,3 +47,14 @@ def test_files(spark, tmp_path):
     warc.write_records(derived, str(tmp_path / "out"))
     again = {bytes(r.record).rstrip(b"\r\n").decode() for r in warc.read_records(spark, str(tmp_path / "out")).collect()}
     assert again == {r.record.rstrip("\r\n") for r in derived.collect()}
+
+
+def test_both_versions_and_payloads_that_speak_of_them(spark, tmp_path):
+    body = b"<p>One</p>\r\n\r\nWARC/1.1 is a file format.\r\n\r\nWARC/1. \xff"
+    records = [warc.build_record({"WARC-Type": "warcinfo"}, b"x: y"), response("a", body), response("b"), response("c", body)]
+    for name, version in (("old", b"WARC/1.0"), ("new", b"WARC/1.1")):
+        wanted = [version + record[8:] for record in records]
+        (tmp_path / name).write_bytes(b"".join(record + b"\r\n\r\n" for record in wanted))
+        found = warc.read_records(spark, str(tmp_path / name))
+        assert [bytes(r.record).rstrip(b"\r\n") for r in found.collect()] == [r.rstrip(b"\r\n") for r in wanted]
+        assert warc.derived_records(found).count() == 6
