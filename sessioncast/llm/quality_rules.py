@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from sessioncast.llm import words as W
 from sessioncast.sources.tables import read_table
 
-TRUSTED_LIMIT = 50_000  # trusted documents the target model counts
 THRESHOLD = -0.15  # least mean log-likelihood ratio of a kept document
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -83,7 +82,7 @@ def target_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     The counts cover every document.  What reaches the caller is one row per
     bucket, whatever the size of the corpus.
     """
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.select("doc_id", F.lit(True).alias("trusted"))), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
     marked = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     counts = marked.mapInPandas(_count, "bucket int, raw long, trusted long").groupBy("bucket")
     found = counts.agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas()
@@ -100,8 +99,8 @@ def target_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 def apply_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Add a struct ``rules`` with the counts of each document, its mean ratio and the verdicts.
 
-    ``trusted`` lists trusted documents by ``doc_id``: distinct, not null and few
-    enough to broadcast.  A null text has no words and fails the word minimum.
+    ``trusted`` lists trusted documents by ``doc_id``: distinct and not null,
+    however many.  A null text has no words and fails the word minimum.
     A column named rules is replaced; other columns stay.
     """
     W.small_batches(docs)
@@ -124,8 +123,12 @@ def apply_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return measured.withColumn("rules", rule)
 
 
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """(doc_id, label) of all documents labelled as good, except held-out ones."""
+    return W.training_labels(labels, "quality").where("label = 1")
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdicts of every document; documents labelled as good are the trusted text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    trusted = W.training_labels(read_table(spark, folder, "labels"), "quality", TRUSTED_LIMIT).where("label = 1")
-    return apply_rules(docs, trusted).select("doc_id", "rules.*")
+    return apply_rules(docs, trusted_documents(read_table(spark, folder, "labels"))).select("doc_id", "rules.*")

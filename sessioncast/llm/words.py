@@ -100,17 +100,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def training_labels(labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """(doc_id, label) of at most ``limit`` documents that may be learned from, never held-out ones.
+def training_labels(labels: DataFrame, label: str, limit: int | None = None) -> DataFrame:
+    """(doc_id, label) of documents that may be learned from, never held-out ones; at most ``limit`` if given.
 
     The rows are those with the smallest hashes, so the sample is the same on
     every run.  Labels other than 0 and 1 are ignored; a document labelled
-    twice counts as 1 if any label is 1.  The bound makes the result safe to broadcast.
+    twice counts as 1 if any label is 1.  A limit makes the result safe to broadcast.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return known if limit is None else known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
 def labelled(docs: DataFrame, sample: DataFrame, how: str = "inner") -> DataFrame:
