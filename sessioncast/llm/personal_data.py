@@ -240,5 +240,6 @@ def personal_data_digests(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("personal_data", lambda s: s.base)
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))))
-    counts = [F.size(F.filter(base, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    number = lambda kind: F.size(F.filter(base, lambda s: s.kind == kind)).cast("long")
+    counts = [number(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))

@@ -1,5 +1,6 @@
 """Patterns against their plain definition, and the tagger on unseen examples."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -106,3 +107,17 @@ def test_operator(docs, tagger):
     redacted = pii.redact(docs.where("doc_id in (500, 502)"), tagger).orderBy("doc_id").collect()
     assert [r.text for r in redacted] == [None, "write to <email>", "write to <email>"]
     assert pii.redact(docs.limit(0), tagger).count() == 0
+
+
+def test_digests_of_given_documents(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = pii.personal_data_digests(spark, folder).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = direct(texts[r.doc_id])
+        counts = [sum(s[0] == kind for s in spans) for kind in PLAIN]
+        listed = ",".join(f"{kind}:{a}:{b}" for kind, a, b in spans)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == counts
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) <= set(r.spans.split(","))
