@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessioncast.llm import words as W
@@ -76,24 +76,18 @@ def expression_ratios(docs: DataFrame, sample: DataFrame, path: str) -> DataFram
 
     The counts are written to ``path``, as several steps read them.
     """
-    counts = (
-        W.labelled(docs, sample, "left")
-        .mapInPandas(_count_grams, "code long, ordinary long, toxic long, total long")
-        .groupBy("code")
-        .agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "total")])
-    )
-    counts.write.parquet(path)
-    grams = docs.sparkSession.read.parquet(path)
-    grams = grams.withColumn("history", F.shiftright("code", 8)).withColumn("short", F.col("code").bitwiseAND(0xFFFFFFFF))
     classes = ("ordinary", "toxic", "total")
-    sums = [F.sum(c).alias(f"{c}_all") for c in classes]
-    sums += [F.sum(_discounted(c)[1]).alias(f"{c}_free") for c in classes]
-    histories = grams.groupBy("history").agg(*sums)
+    history, known = Window.partitionBy("history"), F.col("ordinary") + F.col("toxic") > 0
+    sums = {f"{c}_all": F.sum(c).over(history) for c in classes} | {f"{c}_free": F.sum(_discounted(c)[1]).over(history) for c in classes}
+    counts = W.labelled(docs, sample, "left").mapInPandas(_count_grams, "code long, ordinary long, toxic long, total long")
+    # Tasks have summed their counts already; one shuffle by history serves both sums. A history has at most 256 next letters.
+    counts = counts.withColumn("history", F.shiftright("code", 8)).repartition("history").groupBy("history", "code").agg(*[F.sum(c).alias(c) for c in classes])
+    counts.withColumns(sums).select("code", *[F.when(known, F.col(c)).alias(c) for c in (*classes, *sums)]).write.parquet(path)
+    grams = docs.sparkSession.read.parquet(path).withColumn("short", F.col("code").bitwiseAND(0xFFFFFFFF))
     # How many longer histories a short n-gram continues: the lowest, shared level.
-    short = grams.groupBy("short").agg(F.count("*").alias("kinds")).withColumn("before", F.shiftright("short", 8))
-    before = short.groupBy("before").agg(F.sum("kinds").alias("kinds_all"))
-    base = short.join(before, "before").select("short", (F.col("kinds") / F.col("kinds_all")).alias("base"))
-    seen = grams.where("ordinary + toxic > 0").join(histories, "history").join(base, "short")
+    short = grams.groupBy("short").agg(F.count("*").alias("kinds"))
+    share = F.col("kinds") / F.sum("kinds").over(Window.partitionBy(F.shiftright("short", 8)))
+    seen = grams.where(known).join(short.select("short", share.alias("base")), "short")
 
     def probability(name: str, lower):
         value = (_discounted(name)[0] + F.col(f"{name}_free") * lower) / F.col(f"{name}_all")
@@ -105,31 +99,40 @@ def expression_ratios(docs: DataFrame, sample: DataFrame, path: str) -> DataFram
 
 
 class GramTable:
-    """Values of known n-gram codes in hash tables that numpy can look up; unknown codes have value 0."""
+    """Values of known n-gram codes in hash tables that numpy can look up; unknown codes have value 0.
+
+    Only the sorted codes and their values are sent to workers, which build the tables anew.
+    """
 
     def __init__(self, codes: np.ndarray, values: np.ndarray):
-        self.levels = []
-        self.bits = max(8, int(np.ceil(np.log2(max(len(codes), 1)))) + 1)
         order = np.argsort(codes)
-        codes, values = codes[order].astype(np.uint64), values[order]
+        self.__setstate__((codes[order].astype(np.uint64), values[order].astype(np.float32)))
+
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.known
+
+    def __setstate__(self, known: tuple[np.ndarray, np.ndarray]) -> None:
+        self.known, self.levels = known, []
+        codes, values = known
         while len(codes):
-            slots = self._slots(codes, len(self.levels))
+            bits = max(8, len(codes).bit_length() + 1)
+            slots = self._slots(codes, len(self.levels), bits)
             _, first = np.unique(slots, return_index=True)
-            keys, held = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.float32)
+            keys, held = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.float32)
             keys[slots[first]], held[slots[first]] = codes[first], values[first]
-            self.levels.append((keys, held))
+            self.levels.append((bits, keys, held))
             rest = np.ones(len(codes), bool)
             rest[first] = False
             codes, values = codes[rest], values[rest]
 
-    def _slots(self, codes: np.ndarray, level: int) -> np.ndarray:
-        return W.bucket_of(codes ^ np.uint64(level * 0xA5A5A5A5A5A5), self.bits)
+    def _slots(self, codes: np.ndarray, level: int, bits: int) -> np.ndarray:
+        return W.bucket_of(codes ^ np.uint64(level * 0xA5A5A5A5A5A5), bits)
 
     def lookup(self, codes: np.ndarray) -> np.ndarray:
         out = np.zeros(len(codes), np.float32)
         left = np.flatnonzero(codes)
-        for level, (keys, values) in enumerate(self.levels):
-            slots = self._slots(codes[left], level)
+        for level, (bits, keys, values) in enumerate(self.levels):
+            slots = self._slots(codes[left], level, bits)
             hit = keys[slots] == codes[left]
             out[left[hit]] = values[slots[hit]]
             left = left[~hit]
