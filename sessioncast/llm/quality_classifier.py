@@ -85,9 +85,8 @@ def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, cost: np
     return weights
 
 
-def fit_quality(texts: list[str | None], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(weight per bucket, logistic weights of margin and constant) from labelled texts."""
-    features = [indicators(t) for t in texts]
+def fit_quality(features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(weight per bucket, logistic weights of margin and constant) from the buckets of labelled texts."""
     good = labels == 1
     if good.all() or not good.any():
         return np.zeros(1 << BITS), np.array([0.0, 30.0 if good.any() else -30.0])
@@ -107,8 +106,14 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels it is near 0.  Columns named score or predicted are replaced.
     """
     W.small_batches(docs)
-    sample = W.labelled(docs, W.training_labels(labels, "quality", LABEL_LIMIT)).toPandas()
-    weights, curve = fit_quality(sample["text"].tolist(), sample["label"].to_numpy())
+
+    @F.pandas_udf("array<int>")
+    def features(texts: pd.Series) -> pd.Series:
+        return texts.map(indicators)
+
+    sample = W.labelled(docs, W.training_labels(labels, "quality", LABEL_LIMIT))
+    sample = sample.select("label", features(F.coalesce("text", F.lit(""))).alias("features")).toPandas()
+    weights, curve = fit_quality([np.array(f, np.int32) for f in sample["features"]], sample["label"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")
