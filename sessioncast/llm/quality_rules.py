@@ -63,34 +63,37 @@ def _buckets(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield W.bucket_of(W.word_grams(data, 3), BITS), starts, owners
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Total n-gram counts of a task's texts, over all and over trusted documents."""
-    raw, trusted = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS, np.int64)
-    for batch in batches:
-        chosen = batch["trusted"].to_numpy(bool)
-        for buckets, starts, owners in _buckets(batch["text"].tolist()):
-            raw += np.bincount(buckets, minlength=1 << BITS)
-            known = np.repeat(chosen[owners], np.diff([*starts, len(buckets)]))
-            trusted += np.bincount(buckets[known], minlength=1 << BITS)
-    used = np.flatnonzero(raw)
-    yield pd.DataFrame({"bucket": used, "raw": raw[used], "trusted": trusted[used]})
+def gram_counts(texts: DataFrame, name: str) -> np.ndarray:
+    """How often each n-gram bucket occurs in ``text``, over all rows; ``name`` tells what is counted."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << BITS, np.int64)
+        for batch in batches:
+            for buckets, _, _ in _buckets(batch["text"].tolist()):
+                counts += np.bincount(buckets, minlength=1 << BITS)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"bucket": used, name: counts[used]})
+
+    counts = texts.select("text").mapInPandas(count, f"bucket int, {name} long").groupBy("bucket")
+    found = counts.agg(F.sum(name).alias(name)).toPandas()
+    out = np.zeros(1 << BITS)
+    out[found["bucket"]] = found[name]
+    return out
 
 
 def target_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio, trusted over raw, of each n-gram bucket; all zero if there is no trusted text.
 
     The counts cover every document.  What reaches the caller is one row per
-    bucket, whatever the size of the corpus.
+    bucket, whatever the size of the corpus.  Only texts whose ids pass a sieve of the trusted ids are
+    moved to be joined with them.
     """
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
-    marked = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    counts = marked.mapInPandas(_count, "bucket int, raw long, trusted long").groupBy("bucket")
-    found = counts.agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas()
-    raw, target = np.ones(1 << BITS), np.ones(1 << BITS)
-    raw[found["bucket"]] += found["raw"]
-    target[found["bucket"]] += found["trusted"]
-    if not found["trusted"].sum():
+    likely = W.sieved(docs.select("doc_id", "text"), trusted)
+    target = gram_counts(likely.join(trusted.select("doc_id").hint("merge"), "doc_id", "left_semi"), "trusted")
+    if not target.any():
         return np.zeros(1 << BITS, np.float32)
+    raw = gram_counts(docs, "raw") + 1
+    target += 1
     ratios = np.log(target / target.sum()) - np.log(raw / raw.sum())
     ratios[W.bucket_of(np.zeros(1, np.uint64), BITS)] = 0  # white space
     return ratios.astype(np.float32)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+SIEVE_BITS = 26  # an 8 MB table
 TEXTS_PER_BATCH = 1_000  # texts that a Python worker gets at once, unless the session allows fewer
 
 
@@ -116,3 +118,22 @@ def training_labels(labels: DataFrame, label: str, limit: int | None = None) ->
 def labelled(docs: DataFrame, sample: DataFrame, how: str = "inner") -> DataFrame:
     """(text, label) of documents joined with a bounded label sample."""
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", how).select("text", "label")
+
+
+def sieved(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` may be in ``wanted``: all that are, and few others while ``wanted`` has under some ten million rows.
+
+    Ids are looked up in a table of ``2**SIEVE_BITS`` bits, whatever the size of the inputs.
+    """
+    cell = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - SIEVE_BITS + 6)
+    bit = F.expr("shiftleft(1L, CAST(xxhash64(doc_id) & 63 AS INT))")
+    rows = wanted.select(cell.alias("cell"), bit.alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
+    table[rows["cell"].to_numpy()] = rows["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def possible(cells: pa.Array, bits: pa.Array) -> pa.Array:
+        return pa.array((shared.value[cells.to_numpy()] & bits.to_numpy()) != 0)
+
+    return docs.where(possible(cell, bit))
