@@ -21,6 +21,8 @@ built-in higher-order functions.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +111,20 @@ FEATURE_FRAME_COLUMNS = (
     + OUTCOME_COLUMNS
 )
 
+# The event field that each prefix column is made from, besides event_index.
+COLUMN_FIELDS = {
+    **dict.fromkeys(TIMING_COLUMNS, "timestamp_utc"),
+    "observed_events": "event_index",
+    **{f"{end}_{name}": field for end in ("first", "last") for name, field in [("action", "user_action"), ("category", "category"), ("brand", "brand")]},
+    **{c: c for c in ("channel", "device_type", "region", "traffic_source")},
+    "unique_products": "product_id",
+    "unique_categories": "category",
+    "unique_brands": "brand",
+    **dict.fromkeys(DWELL_COLUMNS, "time_spent_sec"),
+    **dict.fromkeys(PRICE_COLUMNS, "price"),
+    **dict.fromkeys(ACTION_COLUMNS, "user_action"),
+}
+
 # Columns kept out of the model: the key, both timestamps and the outcome.
 NON_FEATURE_COLUMNS = ["session_id", "started_at", "snapshot_at", *OUTCOME_COLUMNS]
 CATEGORICAL_FEATURES = CONTEXT_COLUMNS
@@ -134,10 +150,14 @@ def prefix_events(events: DataFrame, max_prefix_events: int = DEFAULT_MAX_PREFIX
     )
 
 
-def session_aggregate(events: DataFrame, max_prefix_events: int = DEFAULT_MAX_PREFIX_EVENTS) -> DataFrame:
-    """One row per session: its sorted prefix array plus its outcome."""
+def session_aggregate(
+    events: DataFrame,
+    max_prefix_events: int = DEFAULT_MAX_PREFIX_EVENTS,
+    fields: Collection[str] = PREFIX_FIELDS,
+) -> DataFrame:
+    """One row per session: its sorted prefix array, with ``event_index`` and the given fields, plus its outcome."""
     require_columns(events, EVENT_COLUMNS, "event table")
-    prefix_struct = F.struct(*[F.col(c) for c in PREFIX_FIELDS])
+    prefix_struct = F.struct(*[F.col(c) for c in PREFIX_FIELDS if c == "event_index" or c in fields])
     agg = events.groupBy("session_id").agg(
         F.collect_set(F.when(in_prefix(max_prefix_events), prefix_struct)).alias("_prefix"),
         F.max(F.when(F.col("is_conversion") == 1, 1).otherwise(0)).cast("int").alias("converted"),
@@ -229,23 +249,25 @@ def action_columns(p: Column) -> list[Column]:
     return out
 
 
+def prefix_columns(sessions: DataFrame, columns: Sequence[str], max_prefix_events: int | None = None) -> DataFrame:
+    """session_id and the given model-frame columns of gathered sessions, where a prefix is left after a smaller cap."""
+    p = _limit_prefix(F.col("_prefix"), max_prefix_events)
+    made = timing_columns(p) + context_columns(p) + diversity_columns(p) + dwell_columns(p) + price_columns(p) + action_columns(p)
+    named = dict(zip(FEATURE_FRAME_COLUMNS[1:], [*made, *OUTCOME_COLUMNS]))
+    return sessions.where(F.size(p) > 0).select("session_id", *[named[c] for c in columns])
+
+
 def feature_frame(
     events: DataFrame,
     max_prefix_events: int = DEFAULT_MAX_PREFIX_EVENTS,
+    columns: Sequence[str] = FEATURE_FRAME_COLUMNS[1:],
 ) -> DataFrame:
-    """The 45-column early-session model frame, one row per session with a prefix."""
-    agg = session_aggregate(events, max_prefix_events).where(F.size("_prefix") > 0)
-    p = F.col("_prefix")
-    return agg.select(
-        "session_id",
-        *timing_columns(p),
-        *context_columns(p),
-        *diversity_columns(p),
-        *dwell_columns(p),
-        *price_columns(p),
-        *action_columns(p),
-        *OUTCOME_COLUMNS,
-    )
+    """The early-session model frame, one row per session with a prefix: session_id and the given columns.
+
+    Only the event fields that these columns are made from are read and moved.
+    """
+    fields = {COLUMN_FIELDS[c] for c in columns if c not in OUTCOME_COLUMNS}
+    return prefix_columns(session_aggregate(events, max_prefix_events, fields), columns)
 
 
 def session_outcome(events: DataFrame) -> DataFrame:
@@ -263,7 +285,7 @@ def prefix_length_sweep(events: DataFrame, max_k: int = 5) -> DataFrame:
     One aggregation gathers prefixes at the largest cap; each smaller cap is a
     filter of that small array, so the sweep costs one shuffle.
     """
-    agg = session_aggregate(events, max_k)
+    agg = session_aggregate(events, max_k, ["user_action"])
     rows = []
     for k in range(1, max_k + 1):
         p = _limit_prefix(F.col("_prefix"), k)
@@ -290,6 +312,6 @@ def prefix_length_sweep(events: DataFrame, max_k: int = 5) -> DataFrame:
 
 def prefix_products(events: DataFrame, max_prefix_events: int = DEFAULT_MAX_PREFIX_EVENTS) -> DataFrame:
     """(product_id, session_id, converted) for each distinct product in each prefix."""
-    agg = session_aggregate(events, max_prefix_events)
+    agg = session_aggregate(events, max_prefix_events, ["product_id"])
     products = F.array_distinct(non_null(field_values(F.col("_prefix"), "product_id")))
     return agg.select("session_id", "converted", F.explode(products).alias("product_id"))

@@ -7,6 +7,8 @@ tables, what each job returns; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,9 +197,9 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_session_events(spark, folder)
 
 
-def session_features_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The 45-column model frame, computed (not written)."""
-    return feat.feature_frame(_events(spark, folder))
+def session_features_frame(spark: SparkSession, folder: str, columns: Sequence[str] = feat.FEATURE_FRAME_COLUMNS[1:]) -> DataFrame:
+    """The model frame, computed (not written): session_id and the given columns, by default all 44 others."""
+    return feat.feature_frame(_events(spark, folder), columns=columns)
 
 
 def session_prefix(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,38 +212,34 @@ def session_outcome(spark: SparkSession, folder: str) -> DataFrame:
     return feat.session_outcome(_events(spark, folder))
 
 
-def _frame_columns(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    return session_features_frame(spark, folder).select("session_id", *columns)
-
-
 def prefix_timing(spark: SparkSession, folder: str) -> DataFrame:
     """Start, snapshot, span, hour and weekday of each prefix."""
-    return _frame_columns(spark, folder, feat.TIMING_COLUMNS)
+    return session_features_frame(spark, folder, feat.TIMING_COLUMNS)
 
 
 def prefix_context(spark: SparkSession, folder: str) -> DataFrame:
     """First and last action, category and brand, plus the first known context."""
-    return _frame_columns(spark, folder, feat.CONTEXT_COLUMNS)
+    return session_features_frame(spark, folder, feat.CONTEXT_COLUMNS)
 
 
 def prefix_diversity(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct products, categories and brands in each prefix."""
-    return _frame_columns(spark, folder, feat.DIVERSITY_COLUMNS)
+    return session_features_frame(spark, folder, feat.DIVERSITY_COLUMNS)
 
 
 def prefix_dwell(spark: SparkSession, folder: str) -> DataFrame:
     """Dwell-time statistics of each prefix."""
-    return _frame_columns(spark, folder, feat.DWELL_COLUMNS)
+    return session_features_frame(spark, folder, feat.DWELL_COLUMNS)
 
 
 def prefix_price(spark: SparkSession, folder: str) -> DataFrame:
     """Price statistics of each prefix."""
-    return _frame_columns(spark, folder, feat.PRICE_COLUMNS)
+    return session_features_frame(spark, folder, feat.PRICE_COLUMNS)
 
 
 def action_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, shares and exposure flags of the four browsing actions."""
-    return _frame_columns(spark, folder, feat.ACTION_COLUMNS)
+    return session_features_frame(spark, folder, feat.ACTION_COLUMNS)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -269,7 +267,7 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     event_line = n_events.select(
         F.lit("Event rows").alias("metric"), F.format_number(F.col("n"), 0).alias("value")
     )
-    stats = feat.feature_frame(events).agg(
+    stats = feat.feature_frame(events, columns=["converted", "observed_events"]).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("converted").alias("rate"),
         F.avg("observed_events").alias("observed"),
@@ -296,7 +294,7 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_by_early_action(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion rate by the last early action and early add-to-cart."""
-    frame = session_features_frame(spark, folder)
+    frame = session_features_frame(spark, folder, ["last_action", "saw_add_to_cart", "converted"])
     return frame.groupBy("last_action", "saw_add_to_cart").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("converted").cast("long").alias("conversions"),
@@ -306,7 +304,7 @@ def conversion_by_early_action(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_by_context(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion rate by channel, device type and traffic source."""
-    frame = session_features_frame(spark, folder)
+    frame = session_features_frame(spark, folder, ["channel", "device_type", "traffic_source", "converted", "observed_events"])
     return frame.groupBy("channel", "device_type", "traffic_source").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("converted").cast("long").alias("conversions"),
@@ -317,7 +315,7 @@ def conversion_by_context(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_conversion_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Modelled sessions and conversion rate per UTC start date."""
-    frame = session_features_frame(spark, folder)
+    frame = session_features_frame(spark, folder, ["started_at", "elapsed_sec", "converted"])
     return frame.groupBy(F.to_date("started_at").alias("start_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("converted").cast("long").alias("conversions"),
@@ -328,7 +326,7 @@ def daily_conversion_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def terminal_action_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How sessions end, by the number of early events observed."""
-    frame = session_features_frame(spark, folder)
+    frame = session_features_frame(spark, folder, ["observed_events", "terminal_action"])
     counts = frame.groupBy("observed_events", "terminal_action").agg(F.count(F.lit(1)).alias("sessions"))
     totals = frame.groupBy(F.col("observed_events").alias("_oe")).agg(F.count(F.lit(1)).alias("_n"))
     # one row per observed_events value: at most K rows, so the join is tiny

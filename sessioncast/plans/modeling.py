@@ -3,6 +3,8 @@ the encoded design matrix, all fitted on the training split alone."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from sessioncast.operators import features as feat
 from sessioncast.operators import preprocess as pp
 from sessioncast.operators.splits import assign_splits, split_summary as summarize_splits
 from sessioncast.plans.features import SESSION_FEATURES_CTE, session_features_frame
-from sessioncast.session import materialize
+from sessioncast.session import stored
 
 NUMERIC = feat.NUMERIC_FEATURES
 CATEGORICAL = feat.CATEGORICAL_FEATURES
@@ -144,10 +146,9 @@ FROM num_long GROUP BY feature, split
 
 # ----------------------------------------------------------------------- jobs
 
-def split_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The model frame with a ``split`` column, checkpointed for reuse."""
-    frame = materialize(session_features_frame(spark, folder))
-    return materialize(assign_splits(frame))
+def split_frame(spark: SparkSession, folder: str, columns: Sequence[str] = feat.FEATURE_FRAME_COLUMNS[1:]) -> DataFrame:
+    """The model frame with a ``split`` column, stored for reuse; ``columns`` must include started_at."""
+    return assign_splits(stored(session_features_frame(spark, folder, columns), "model-frame"))
 
 
 def fitted_preprocessor(frame: DataFrame) -> pp.FittedPreprocessor:
@@ -157,12 +158,12 @@ def fitted_preprocessor(frame: DataFrame) -> pp.FittedPreprocessor:
 
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each modelled session's split: train, validation or test, by start time."""
-    return split_frame(spark, folder).select("session_id", "started_at", "split")
+    return split_frame(spark, folder, ["started_at"])
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size, date range and conversion rate of each chronological split."""
-    return summarize_splits(split_frame(spark, folder))
+    return summarize_splits(split_frame(spark, folder, ["started_at", "converted"]))
 
 
 def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,35 +178,35 @@ def feature_roles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, role string")
 
 
-def _train(spark: SparkSession, folder: str) -> DataFrame:
-    return split_frame(spark, folder).where(F.col("split") == "train")
+def _train(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    return split_frame(spark, folder, ["started_at", *columns]).where(F.col("split") == "train")
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Median fill value of each numeric feature over training sessions."""
-    return pp.fit_medians(_train(spark, folder), NUMERIC)
+    return pp.fit_medians(_train(spark, folder, NUMERIC), NUMERIC)
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate training medians (rank error under 0.1%) for imputation at scale."""
-    return pp.approx_medians(_train(spark, folder), NUMERIC)
+    return pp.approx_medians(_train(spark, folder, NUMERIC), NUMERIC)
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Centring and scaling of each numeric feature on median-filled training values."""
-    train = _train(spark, folder)
+    train = _train(spark, folder, NUMERIC)
     fills = {r["feature"]: r["fill_value"] for r in pp.fit_medians(train, NUMERIC).collect()}
     return pp.fit_scaling(train, {c: fills[c] for c in NUMERIC if c in fills})
 
 
 def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequent training value of each categorical feature."""
-    return pp.fit_modes(pp.level_counts(_train(spark, folder), CATEGORICAL), CATEGORICAL)
+    return pp.fit_modes(pp.level_counts(_train(spark, folder, CATEGORICAL), CATEGORICAL), CATEGORICAL)
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot levels per categorical feature, rare levels pooled into one slot."""
-    counts = pp.level_counts(_train(spark, folder), CATEGORICAL)
+    counts = pp.level_counts(_train(spark, folder, CATEGORICAL), CATEGORICAL)
     return pp.fit_levels(counts, pp.fit_modes(counts, CATEGORICAL))
 
 
@@ -223,12 +224,12 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced class weights from the training split."""
-    return pp.class_weights(_train(spark, folder))
+    return pp.class_weights(_train(spark, folder, ["converted"]))
 
 
 def split_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean and null share of each numeric feature in each split."""
-    frame = split_frame(spark, folder)
+    frame = split_frame(spark, folder, ["started_at", *NUMERIC])
     long = frame.select("split", *[F.col(c).cast("double").alias(c) for c in NUMERIC]).unpivot(
         ["split"], NUMERIC, "feature", "value"
     )

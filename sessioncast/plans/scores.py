@@ -477,7 +477,7 @@ def metrics_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout metrics of each model by channel, device type and region segment."""
     sc = scores(spark, folder)
     thresholds = _thresholds(sc)
-    ctx = session_features_frame(spark, folder).select("session_id", "channel", "device_type", "region")
+    ctx = session_features_frame(spark, folder, ["channel", "device_type", "region"])
     joined = sc.join(ctx, "session_id", "left")
     dims = ["channel", "device_type", "region"]
     long = joined.select(
@@ -533,7 +533,7 @@ def threshold_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     conversions has no threshold of its own (null)."""
     sc = scores(spark, folder)
     overall = _thresholds(sc)
-    ctx = session_features_frame(spark, folder).select("session_id", "channel")
+    ctx = session_features_frame(spark, folder, ["channel"])
     seg = materialize(sc.join(ctx, "session_id", "left"))
     key = ["model_name", "channel"]
     cells = key + ["split"]

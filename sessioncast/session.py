@@ -38,8 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint folder for a written table."""
-    return f"{checkpoint_dir(spark)}/sessioncast/{name}-{uuid.uuid4().hex}"
+    """A new, unique folder under the checkpoint folder for a written table.
+
+    What is written there goes when the application ends.
+    """
+    parent = f"{checkpoint_dir(spark)}/sessioncast"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(parent)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
 
 
 def discard(spark: SparkSession, path: str) -> None:
@@ -56,3 +64,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that is read several times, and return it as read back.
+
+    Unlike a checkpoint it is stored by column, so later steps read only the columns they use.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
