@@ -35,18 +35,21 @@ def running_sum(
     sums: dict[str, Column],
     partition_by: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    written: bool = False,
 ) -> DataFrame:
     """Add inclusive running sums, ordered by ``order_by`` within ``partition_by``.
 
     ``order_by`` is a list of (column, ascending).  ``sums`` maps each output
     column name to the expression being summed.  Group columns may be null; a
-    null group is a group of its own.
+    null group is a group of its own.  ``written`` tells that ``df`` is a stored
+    table, which needn't be written again.
     """
     partition_by = list(partition_by)
     orders = _order_columns(order_by)
     value_cols = [f"__v_{name}" for name in sums]
+    base = df.select("*", *[expr.alias(c) for expr, c in zip(sums.values(), value_cols)])
     # Written once, so that counting, cutting and summing don't compute the input again.
-    base = materialize(df.select("*", *[expr.alias(c) for expr, c in zip(sums.values(), value_cols)]))
+    base = base if written else materialize(base)
     slices = math.ceil(base.count() / max(rows_per_bucket, 1))
 
     def totals_along(frame: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -81,7 +84,8 @@ def with_position(
     name: str = "position",
     partition_by: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    written: bool = False,
 ) -> DataFrame:
     """Add a 1-based position along ``order_by`` within ``partition_by``."""
-    out = running_sum(df, order_by, {name: F.lit(1).cast("long")}, partition_by, rows_per_bucket)
+    out = running_sum(df, order_by, {name: F.lit(1).cast("long")}, partition_by, rows_per_bucket, written)
     return out.withColumn(name, F.col(name).cast("long"))

@@ -6,7 +6,8 @@ features: most-frequent imputation, then one-hot encoding where levels with
 fewer than ``min_frequency`` training rows share one pooled slot placed after
 the frequent levels, and levels never seen in training map to no slot.
 
-Only fitted statistics reach the driver: one row per feature, and per
+All statistics come from one table with the number of training rows per
+feature and value, so the training rows are read once.  Only fitted statistics reach the driver: one row per feature, and per
 categorical feature its number of slots.  Level tables stay DataFrames and
 are joined (broadcast only below a checked size).
 """
@@ -20,72 +21,62 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessioncast.operators.ordering import DEFAULT_ROWS_PER_BUCKET, with_position
-from sessioncast.operators.quantiles import exact_quantiles
+from sessioncast.operators.quantiles import count_quantiles
+from sessioncast.session import stored
 
 DEFAULT_MIN_FREQUENCY = 20
 # Level tables up to this many rows are broadcast (or inlined as a literal map).
 BROADCAST_LEVEL_ROWS = 100_000
 
 
-def _long_values(df: DataFrame, columns: list[str], cast: str, ids: list[str]) -> DataFrame:
-    """Unpivot ``columns`` to (ids..., feature, value), keeping null values."""
-    return df.select(*ids, *[F.col(c).cast(cast).alias(c) for c in columns]).unpivot(
-        ids, columns, "feature", "value"
-    )
+def value_counts(train: DataFrame, numeric: list[str] = (), categorical: list[str] = ()) -> DataFrame:
+    """(feature, value, level, rows): rows per number of each numeric feature and per level of each categorical one.
+
+    Nulls are counted as well.  The table is written, as every statistic reads it.
+    """
+    pairs = [(c, F.col(c).cast("double"), F.lit(None).cast("string")) for c in numeric]
+    pairs += [(c, F.lit(None).cast("double"), F.col(c).cast("string")) for c in categorical]
+    rows = F.array(*[F.struct(F.lit(c).alias("feature"), v.alias("value"), t.alias("level")) for c, v, t in pairs])
+    counts = train.select(F.inline(rows)).groupBy("feature", "value", "level").agg(F.count(F.lit(1)).alias("rows"))
+    return stored(counts, "value-counts")
 
 
-def fit_medians(train: DataFrame, numeric: list[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def fit_medians(counts: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """(feature, fill_value): exact median of each numeric feature's non-null training values."""
-    long = _long_values(train, numeric, "double", [])
-    q = exact_quantiles(long, ["feature"], "value", [0.5], rows_per_bucket)
+    values = counts.where(F.col("value").isNotNull()).select("feature", F.col("value").alias("v"), F.col("rows").alias("cnt"))
+    q = count_quantiles(values, ["feature"], [0.5], rows_per_bucket, written=True)
     return q.select("feature", F.col("quantile").alias("fill_value"))
 
 
 def approx_medians(train: DataFrame, numeric: list[str], accuracy: int = 10_000) -> DataFrame:
     """(feature, non_null, fill_value) with a rank error of at most 1/accuracy."""
-    long = _long_values(train, numeric, "double", []).where(F.col("value").isNotNull())
+    long = train.select(*[F.col(c).cast("double").alias(c) for c in numeric]).unpivot([], numeric, "feature", "value")
+    long = long.where(F.col("value").isNotNull())
     return long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("non_null"),
         F.percentile_approx("value", 0.5, accuracy).alias("fill_value"),
     )
 
 
-def fit_scaling(train: DataFrame, fills: dict[str, float]) -> DataFrame:
-    """(feature, mean, scale) of median-filled training values; scale 1 when the deviation is 0."""
-    aggs = []
-    for c, fill in fills.items():
-        x = F.coalesce(F.col(c).cast("double"), F.lit(float(fill)))
-        aggs += [F.avg(x).alias(f"m__{c}"), F.stddev_pop(x).alias(f"s__{c}")]
-    stats = train.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.col(f"m__{c}").alias("mean"),
-                F.when(F.col(f"s__{c}") == 0, F.lit(1.0)).otherwise(F.col(f"s__{c}")).alias("scale"),
-            )
-            for c in fills
-        ]
-    )
-    return stats.select(F.inline(rows))
-
+def fit_scaling(counts: DataFrame, medians: DataFrame) -> DataFrame:
+    """(feature, fill_value, mean, scale) of median-filled training values; scale 1 when the deviation is 0.
 
-def level_counts(train: DataFrame, categorical: list[str]) -> DataFrame:
-    """(feature, level, rows) over training rows, the null level included."""
-    long = _long_values(train, categorical, "string", [])
-    return long.groupBy("feature", F.col("value").alias("level")).agg(F.count(F.lit(1)).alias("rows"))
+    Sums are taken of distances to the median.  It lies within one deviation of the mean, so squares lose no precision.
+    """
+    rows, fill = F.col("rows"), F.col("fill_value")
+    away = F.coalesce(F.col("value") - fill, F.lit(0.0))
+    # One median per feature: small enough to broadcast.
+    sums = counts.join(F.broadcast(medians), "feature").groupBy("feature", "fill_value").agg(
+        (F.sum(rows * away) / F.sum(rows)).alias("shift"), (F.sum(rows * away * away) / F.sum(rows)).alias("square")
+    )
+    deviation = F.sqrt(F.greatest(F.col("square") - F.col("shift") * F.col("shift"), F.lit(0.0)))
+    return sums.select("feature", "fill_value", (fill + F.col("shift")).alias("mean"), F.when(deviation == 0, 1.0).otherwise(deviation).alias("scale"))
 
 
-def fit_modes(counts: DataFrame, categorical: list[str]) -> DataFrame:
-    """(feature, fill_value): most frequent non-null level, ties to the smallest."""
-    best = (
-        counts.where(F.col("level").isNotNull())
-        .groupBy("feature")
-        .agg(F.min_by("level", F.struct(-F.col("rows"), F.col("level"))).alias("fill_value"))
-    )
-    # every categorical feature gets a row, null when it has no training value
-    all_features = counts.select("feature").distinct()
-    return all_features.join(best, "feature", "left")
+def fit_modes(counts: DataFrame) -> DataFrame:
+    """(feature, fill_value): most frequent non-null level, ties to the smallest; null where there is none."""
+    rank = F.when(F.col("level").isNotNull(), F.struct(-F.col("rows"), "level"))
+    return counts.groupBy("feature").agg(F.min_by("level", rank).alias("fill_value"))
 
 
 def fit_levels(
@@ -95,14 +86,14 @@ def fit_levels(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """(feature, level, slot, infrequent) after mode imputation of training values."""
-    with_mode = counts.join(modes, "feature", "left").select(
+    with_mode = counts.join(F.broadcast(modes), "feature", "left").select(
         "feature", F.coalesce("level", "fill_value").alias("level"), "rows"
     )
-    imputed = with_mode.where(F.col("level").isNotNull()).groupBy("feature", "level").agg(
-        F.sum("rows").alias("rows")
+    imputed = stored(
+        with_mode.where(F.col("level").isNotNull()).groupBy("feature", "level").agg(F.sum("rows").alias("rows")), "level-counts"
     )
     frequent = imputed.where(F.col("rows") >= min_frequency)
-    numbered = with_position(frequent, [("level", True)], "_n", ["feature"], rows_per_bucket)
+    numbered = with_position(frequent, [("level", True)], "_n", ["feature"], rows_per_bucket, written=True)
     n_frequent = frequent.groupBy("feature").agg(F.count(F.lit(1)).alias("_f"))
     rare = imputed.where(F.col("rows") < min_frequency).join(n_frequent, "feature", "left")
     return numbered.select(
@@ -158,13 +149,13 @@ def fit_preprocessor(
     min_frequency: int = DEFAULT_MIN_FREQUENCY,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> FittedPreprocessor:
-    medians = {r["feature"]: r["fill_value"] for r in fit_medians(train, numeric, rows_per_bucket).collect()}
-    kept = [c for c in numeric if c in medians]
-    scaling = {r["feature"]: (r["mean"], r["scale"]) for r in fit_scaling(train, {c: medians[c] for c in kept}).collect()}
-    counts = level_counts(train, categorical)
-    modes_df = fit_modes(counts, categorical)
-    modes = {r["feature"]: r["fill_value"] for r in modes_df.collect()}
-    levels = fit_levels(counts, modes_df, min_frequency, rows_per_bucket)
+    counts = value_counts(train, numeric, categorical)
+    numbers, texts = counts.where(F.col("feature").isin(numeric)), counts.where(F.col("feature").isin(categorical))
+    scaling = {r["feature"]: r for r in fit_scaling(numbers, fit_medians(numbers, rows_per_bucket)).collect()}
+    kept = [c for c in numeric if c in scaling]
+    modes = fit_modes(texts).collect()
+    fills = train.sparkSession.createDataFrame(modes, "feature string, fill_value string")
+    levels = stored(fit_levels(texts, fills, min_frequency, rows_per_bucket), "levels")
     slots = {
         r["feature"]: int(r["slots"])
         for r in levels.groupBy("feature").agg((F.max("slot") + 1).alias("slots")).collect()
@@ -172,27 +163,15 @@ def fit_preprocessor(
     return FittedPreprocessor(
         numeric=kept,
         categorical=list(categorical),
-        fill={c: float(medians[c]) for c in kept},
-        mean={c: float(scaling[c][0]) for c in kept},
-        scale={c: float(scaling[c][1]) for c in kept},
-        modes=modes,
+        fill={c: scaling[c]["fill_value"] for c in kept},
+        mean={c: scaling[c]["mean"] for c in kept},
+        scale={c: scaling[c]["scale"] for c in kept},
+        modes={r["feature"]: r["fill_value"] for r in modes},
         slots=slots,
         levels=levels,
     )
 
 
-def fitted_table(fp: FittedPreprocessor, what: str) -> DataFrame:
-    """The fitted statistics as a DataFrame, read back from the level table's session."""
-    spark = fp.levels.sparkSession
-    if what == "medians":
-        return spark.createDataFrame([(c, fp.fill[c]) for c in fp.numeric], "feature string, fill_value double")
-    if what == "scaling":
-        return spark.createDataFrame(
-            [(c, fp.mean[c], fp.scale[c]) for c in fp.numeric], "feature string, mean double, scale double"
-        )
-    raise ValueError(what)
-
-
 def slot_names(fp: FittedPreprocessor) -> DataFrame:
     """(slot, name): 'num__<feature>', then 'cat__<feature>_<level>' and 'cat__<feature>_infrequent'."""
     spark = fp.levels.sparkSession

@@ -32,10 +32,21 @@ def exact_quantiles(
 
     Null values are ignored; groups without values are absent.
     """
-    group_cols = list(group_cols)
     vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("v"))
     counts = vals.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = running_sum(counts, [("v", True)], {"cum": F.col("cnt")}, group_cols, rows_per_bucket)
+    return count_quantiles(counts, group_cols, probs, rows_per_bucket)
+
+
+def count_quantiles(
+    counts: DataFrame,
+    group_cols: Sequence[str],
+    probs: Sequence[float],
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    written: bool = False,
+) -> DataFrame:
+    """The same from rows (group..., v, cnt): how often each value occurs.  ``written`` tells that this is a stored table."""
+    group_cols = list(group_cols)
+    ranked = running_sum(counts, [("v", True)], {"cum": F.col("cnt")}, group_cols, rows_per_bucket, written)
     ranked = ranked.select(*group_cols, "v", (F.col("cum") - F.col("cnt")).alias("r0"), (F.col("cum") - 1).alias("r1"))
 
     sizes = counts.groupBy(*group_cols).agg(F.sum("cnt").alias("n"))

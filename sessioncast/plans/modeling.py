@@ -184,7 +184,7 @@ def _train(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFram
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Median fill value of each numeric feature over training sessions."""
-    return pp.fit_medians(_train(spark, folder, NUMERIC), NUMERIC)
+    return pp.fit_medians(pp.value_counts(_train(spark, folder, NUMERIC), NUMERIC))
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,20 +194,19 @@ def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Centring and scaling of each numeric feature on median-filled training values."""
-    train = _train(spark, folder, NUMERIC)
-    fills = {r["feature"]: r["fill_value"] for r in pp.fit_medians(train, NUMERIC).collect()}
-    return pp.fit_scaling(train, {c: fills[c] for c in NUMERIC if c in fills})
+    counts = pp.value_counts(_train(spark, folder, NUMERIC), NUMERIC)
+    return pp.fit_scaling(counts, pp.fit_medians(counts)).drop("fill_value")
 
 
 def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequent training value of each categorical feature."""
-    return pp.fit_modes(pp.level_counts(_train(spark, folder, CATEGORICAL), CATEGORICAL), CATEGORICAL)
+    return pp.fit_modes(pp.value_counts(_train(spark, folder, CATEGORICAL), categorical=CATEGORICAL))
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot levels per categorical feature, rare levels pooled into one slot."""
-    counts = pp.level_counts(_train(spark, folder, CATEGORICAL), CATEGORICAL)
-    return pp.fit_levels(counts, pp.fit_modes(counts, CATEGORICAL))
+    counts = pp.value_counts(_train(spark, folder, CATEGORICAL), categorical=CATEGORICAL)
+    return pp.fit_levels(counts, pp.fit_modes(counts))
 
 
 def encoded_feature_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,24 +50,25 @@ def test_a_column_reads_only_its_fields(spark, data_dir):
 
 def test_median_and_scale(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "x double")
-    fill = pp.fit_medians(df, ["x"]).first()["fill_value"]
-    assert fill == 2.5
-    scale = pp.fit_scaling(df.where(F.col("x").isNotNull()), {"x": 2.5}).first()
+    counts = pp.value_counts(df, ["x"])
+    assert pp.fit_medians(counts).first()["fill_value"] == 2.5
+    scale = pp.fit_scaling(counts.where(F.col("value").isNotNull()), pp.fit_medians(counts)).first()
     assert scale["mean"] == 2.5 and scale["scale"] == pytest.approx(1.118034, abs=1e-6)
-    const = spark.createDataFrame([(3.0,), (3.0,)], "x double")
-    assert pp.fit_scaling(const, {"x": 3.0}).first()["scale"] == 1.0
+    const = pp.value_counts(spark.createDataFrame([(3.1,), (3.1,), (None,)], "x double"), ["x"])
+    assert pp.fit_scaling(const, pp.fit_medians(const)).first()["scale"] == 1.0
 
 
 def test_mode_ties_go_to_the_smallest(spark):
-    df = spark.createDataFrame([("b",), ("a",), ("c",), (None,)], "c string")
-    assert pp.fit_modes(pp.level_counts(df, ["c"]), ["c"]).first()["fill_value"] == "a"
+    df = spark.createDataFrame([("b", None), ("a", None), ("c", None), (None, None)], "c string, d string")
+    modes = pp.fit_modes(pp.value_counts(df, categorical=["c", "d"]))
+    assert {r["feature"]: r["fill_value"] for r in modes.collect()} == {"c": "a", "d": None}
 
 
 def test_rare_levels_share_the_last_slot(spark):
     rows = [("a",)] * 20 + [("b",)] * 25 + [("c",)] * 19 + [("d",)]
     train = spark.createDataFrame(rows, "c string")
-    counts = pp.level_counts(train, ["c"])
-    levels = {r["level"]: (r["slot"], r["infrequent"]) for r in pp.fit_levels(counts, pp.fit_modes(counts, ["c"])).collect()}
+    counts = pp.value_counts(train, categorical=["c"])
+    levels = {r["level"]: (r["slot"], r["infrequent"]) for r in pp.fit_levels(counts, pp.fit_modes(counts)).collect()}
     assert levels == {"a": (0, False), "b": (1, False), "c": (2, True), "d": (2, True)}
 
 
