@@ -5,6 +5,10 @@ A scored table has group columns (for example model_name and split), a
 metrics are computed from the precision-recall curve, one point per distinct
 score, whose cumulative counts come from the bucketed running sum - no
 window ever spans a whole group.
+
+A curve holds all that thresholds, ranking, probability and decision metrics
+need.  Functions named ``..._of_points`` take it, so that several reports can share one: store
+``curve_points`` and pass it on.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sessioncast.functions.columns import safe_ratio
 from sessioncast.operators.ordering import DEFAULT_ROWS_PER_BUCKET, running_sum
+from sessioncast.session import stored
 
 # Probabilities are clipped to [EPS, 1 - EPS] before taking logs (machine epsilon).
 EPS = 2.0 ** -52
@@ -60,9 +65,9 @@ def curve_points(
 ) -> DataFrame:
     """Per distinct score t: pos, neg, tp and fp (counts with score >= t), and group totals P, N."""
     group_cols = list(group_cols)
-    pts = score_points(scored, group_cols)
+    pts = stored(score_points(scored, group_cols), "score-counts")
     cum = running_sum(
-        pts, [("score", False)], {"tp": F.col("pos"), "fp": F.col("neg")}, group_cols, rows_per_bucket
+        pts, [("score", False)], {"tp": F.col("pos"), "fp": F.col("neg")}, group_cols, rows_per_bucket, written=True
     )
     totals = pts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return _join_small(cum, totals, group_cols)
@@ -135,7 +140,11 @@ def best_f1_threshold(
 
     A group without conversions has no F1, and so a null threshold.
     """
-    pts = curve_points(scored, group_cols, rows_per_bucket)
+    return best_f1_of_points(curve_points(scored, group_cols, rows_per_bucket), group_cols)
+
+
+def best_f1_of_points(pts: DataFrame, group_cols: Sequence[str] = ("model_name",)) -> DataFrame:
+    """The same from the curve of each group."""
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
     recall = F.when(F.col("P") > 0, F.col("tp") / F.col("P"))
     f1 = 2 * precision * recall / (precision + recall + F.lit(F1_EPSILON))
@@ -184,7 +193,11 @@ def decision_metrics(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 def confusion_matrix(decided: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Four rows per group (actual x predicted), empty cells included as 0."""
-    counts = confusion_counts(decided, group_cols)
+    return confusion_cells(confusion_counts(decided, group_cols), group_cols)
+
+
+def confusion_cells(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """The same from the counts of each group."""
     cells = F.array(
         *[
             F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), F.col(c).alias("sessions"))
@@ -204,13 +217,44 @@ def evaluation_report(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Per group: threshold, ranking, probability and decision metrics."""
+    return report_of_points(curve_points(scored, group_cols, rows_per_bucket), thresholds, group_cols, key)
+
+
+def counts_of_points(
+    points: DataFrame, thresholds: DataFrame, group_cols: Sequence[str], key: Sequence[str] = ("model_name",)
+) -> DataFrame:
+    """(group..., threshold, tp, fp, fn, tn, n) of decisions at each group's threshold; without one nothing is flagged."""
+    joined = _join_small(points, thresholds.select(*key, "threshold"), key, "left")
+    flagged = F.col("score") >= F.col("threshold")
+    # The curve's counts at the lowest score that is flagged.
+    reached = [F.coalesce(F.max(F.when(flagged, F.col(c))), F.lit(0)).cast("long").alias(c) for c in ("tp", "fp")]
+    counts = joined.groupBy(*group_cols).agg(F.first("threshold").alias("threshold"), F.first("P").alias("P"), F.first("N").alias("N"), *reached)
+    return counts.select(
+        *group_cols, "threshold", "tp", "fp", (F.col("P") - F.col("tp")).alias("fn"), (F.col("N") - F.col("fp")).alias("tn"), (F.col("P") + F.col("N")).alias("n")
+    )
+
+
+def probability_of_points(points: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """(group..., brier, log_loss) from the curve: every session with a score errs alike for its label."""
+    score, pos, neg = F.col("score"), F.col("pos"), F.col("neg")
+    log = lambda p: F.log(F.least(F.greatest(p, F.lit(EPS)), F.lit(1 - EPS)))
+    n = F.sum(pos + neg)
+    return points.groupBy(*group_cols).agg(
+        (F.sum(pos * F.pow(score - 1, 2) + neg * F.pow(score, 2)) / n).alias("brier"),
+        (-F.sum(pos * log(score) + neg * log(1 - score)) / n).alias("log_loss"),
+    )
+
+
+def report_of_points(
+    points: DataFrame, thresholds: DataFrame, group_cols: Sequence[str], key: Sequence[str] = ("model_name",)
+) -> DataFrame:
+    """The evaluation report from the curve of each group."""
     group_cols = list(group_cols)
-    decided = with_threshold(scored, thresholds, key)
-    ranking = ranking_metrics(scored, group_cols, rows_per_bucket)
-    prob = probability_metrics(scored, group_cols)
-    decisions = decision_metrics(confusion_counts(decided, group_cols), group_cols)
-    thr = decided.groupBy(*group_cols).agg(F.first("threshold").alias("threshold"))
-    out = thr.join(ranking, group_cols).join(prob, group_cols).join(decisions, group_cols)
+    counts = counts_of_points(points, thresholds, group_cols, key)
+    decisions = decision_metrics(counts, group_cols)
+    out = counts.select(*group_cols, "threshold")
+    for part in (ranking_from_points(points, group_cols), probability_of_points(points, group_cols), decisions):
+        out = out.join(part, group_cols)
     return out.select(
         *group_cols,
         "threshold",

@@ -48,8 +48,12 @@ def count_quantiles(
     group_cols = list(group_cols)
     ranked = running_sum(counts, [("v", True)], {"cum": F.col("cnt")}, group_cols, rows_per_bucket, written)
     ranked = ranked.select(*group_cols, "v", (F.col("cum") - F.col("cnt")).alias("r0"), (F.col("cum") - 1).alias("r1"))
+    return ranked_quantiles(ranked, counts.groupBy(*group_cols).agg(F.sum("cnt").alias("n")), group_cols, probs)
 
-    sizes = counts.groupBy(*group_cols).agg(F.sum("cnt").alias("n"))
+
+def ranked_quantiles(ranked: DataFrame, sizes: DataFrame, group_cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """The same from rows (group..., v, r0, r1), a value's first and last rank from 0, and (group..., n)."""
+    group_cols = list(group_cols)
     prob_structs = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(float(p)).alias("prob")) for k, p in enumerate(probs)])
     targets = sizes.select(*group_cols, "n", F.inline(prob_structs))
     pos = F.col("prob") * (F.col("n") - 1).cast("double")

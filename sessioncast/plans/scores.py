@@ -11,7 +11,7 @@ from sessioncast.functions.grids import SWEEP_START, SWEEP_STEPS, SWEEP_STOP, qu
 from sessioncast.operators import diagnostics as dg
 from sessioncast.operators import metrics as mx
 from sessioncast.plans.features import SESSION_FEATURES_CTE, session_features_frame
-from sessioncast.session import materialize, use_utc
+from sessioncast.session import materialize, stored, use_utc
 from sessioncast.sources.tables import read_score_log
 
 GROUP = ["model_name", "split"]
@@ -351,9 +351,15 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return mx.confusion_matrix(mx.with_threshold(sc, _thresholds(sc)), GROUP)
 
 
+def rank_models(sc: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored curve of each model and split, the validation thresholds and the leaderboard, all from one ordering of the scores."""
+    points = stored(mx.curve_points(sc, GROUP), "curve")
+    thresholds = mx.best_f1_of_points(points.where(F.col("split") == "validation"), ["model_name"])
+    return points, thresholds, mx.leaderboard(mx.report_of_points(points, thresholds, GROUP), thresholds)
+
+
 def _leaderboard(sc: DataFrame) -> DataFrame:
-    thresholds = _thresholds(sc)
-    return mx.leaderboard(mx.evaluation_report(sc, thresholds, GROUP), thresholds)
+    return rank_models(sc)[2]
 
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,34 +449,10 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def winner_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     """Test-split base rate, calibration, lift, sweep and confusion of the top model, long format."""
     sc = scores(spark, folder)
-    win = _winner(sc)
-    model = win[0] if win else None
-    test = sc.where((F.col("model_name") == F.lit(model)) & (F.col("split") == "test"))
-    thresholds = _thresholds(sc)
-    base = mx.ranking_metrics(test, GROUP)
-    cal = dg.calibration_table(test, GROUP)
-    lift = dg.lift_table(test, GROUP)
-    sweep = dg.threshold_sweep(test, GROUP)
-    conf = mx.confusion_matrix(mx.with_threshold(test, thresholds), GROUP).withColumn(
-        "item", 2 * F.col("actual") + F.col("predicted")
-    )
-    parts = [
-        base.select(F.lit("base").alias("source_table"), F.lit(0).alias("item"), F.lit("base_rate").alias("measure"),
-                    F.col("base_rate").alias("value")),
-        dg.long_measures(cal, "calibration", "bin", ["mean_score", "observed_rate", "sessions"]),
-        dg.long_measures(
-            lift,
-            "lift",
-            "decile",
-            ["sessions", "conversions", "mean_score", "conversion_rate", "lift", "cumulative_conversion_capture"],
-        ),
-        dg.long_measures(sweep, "sweep", "i", ["threshold", "precision", "recall", "f1", "predicted_positive_rate"]),
-        dg.long_measures(conf, "confusion", "item", ["sessions"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    points, thresholds, board = rank_models(sc)
+    winner = board.where(F.col("rank") == 1).first()
+    chosen = (F.col("model_name") == F.lit(winner["model"] if winner else None)) & (F.col("split") == "test")
+    return dg.diagnostics(points.where(chosen), sc.where(chosen), thresholds)
 
 
 def metrics_by_segment(spark: SparkSession, folder: str) -> DataFrame:
