@@ -3,7 +3,7 @@
 A page is read as a stream of parser events and cut into blocks (paragraphs,
 headings, list items and the like).  Menus, adverts, comments and other parts
 that tags, roles or class names declare not to be content count as empty; names
-don't count on elements that wrap the article, such as "no-sidebar".  The ratio
+don't count on elements that wrap the article, such as "no-sidebar".  Comments never wrap it, however long they are.  The ratio
 of text to tags of each block is smoothed with a Gaussian over its
 neighbours, and the blocks above a threshold form the content regions.  The
 article and main elements are returned if they hold most text of these regions,
@@ -44,11 +44,20 @@ _SKIPPED_NAMES = set(
     "menu nav navbar navigation breadcrumb breadcrumbs footer header masthead share sharing social related pagination "
     "pager widget toolbar skip login".split()
 )
+# Of these, the names of reader comments, which can be longer than the article, and words that make them a remark about the element.
+_COMMENT_NAMES = {"comment", "comments", "respond", "disqus"}
+_ABOUT = {"no", "with", "without", "has", "open", "closed", "enabled", "disabled"}
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SHARE = 0.5  # part of the content regions' text that article and main elements must exceed
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+def element_names(attributes: dict) -> list[set[str]]:
+    """The words of each class name and of the id."""
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
+    return [{word.lower() for word in _NAME.findall(name)} for name in names]
+
+
 class PageBlocks(HTMLParser):
     """Collects blocks as (text, tags, path of open containers, is boilerplate, is all links, open parts named like boilerplate)."""
 
@@ -76,6 +85,9 @@ class PageBlocks(HTMLParser):
         self.plain = False
 
     def _is_skipped(self, tag: str, attributes: dict) -> bool:
+        names = element_names(attributes)
+        if tag not in ("html", "body", "main") and any(_COMMENT_NAMES & words and not _ABOUT & words for words in names):
+            return True
         if tag in ("html", "body", "article", "main"):
             return False
         if tag in _SKIPPED:
@@ -86,8 +98,7 @@ class PageBlocks(HTMLParser):
     def _is_named(self, tag: str, attributes: dict) -> bool:
         if tag in ("html", "body", "article", "main", "header"):
             return False
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        return names != " " and any(n.lower() in _SKIPPED_NAMES for n in _NAME.findall(names))
+        return any(_SKIPPED_NAMES & words for words in element_names(attributes))
 
     def _close(self, depth: int) -> None:
         self.skipped -= sum(skips for _, skips, *_ in self.open[depth:])

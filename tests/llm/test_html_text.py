@@ -1,5 +1,6 @@
 """Main text of small pages made up for the test."""
 
+import numpy as np
 import pytest
 
 from sessioncast.llm import html_text
@@ -32,6 +33,35 @@ CASES = {
 }
 
 
+THREAD = "".join(f"<li><p>Remark {i}, which is quite a bit longer than the article itself.</p></li>" for i in range(30))
+
+
+@pytest.mark.parametrize(
+    "comments",
+    [
+        f'<section id="comments"><ul>{THREAD}</ul></section>',
+        f'<div id="comments"><ul>{THREAD}</ul></div>',
+        f'<ol class="comments">{THREAD}</ol>',
+        f'<div class="comments-area"><article>{THREAD}</article><article>{THREAD}</article></div>',
+        f'<article class="comment">{THREAD}</article>',
+    ],
+)
+def test_comments_longer_than_the_article(comments):
+    story = "<h1>Title</h1><p>The text of the page.</p><p>And its end.</p>"
+    for page in (f"<article>{story}</article>{comments}", f'<div class="post comments-open"><div>{story}</div>{comments}</div>'):
+        assert html_text.main_text(page) == "Title\n\nThe text of the page.\n\nAnd its end."
+
+
+def test_ratio_of_text_to_tags_chooses_the_region(monkeypatch):
+    """Nothing but many tags around little text tells the table of figures from the story."""
+    figures = "".join(f"<div><i></i><b></b><i></i><b>{i}</b><i></i> up <u></u></div>" for i in range(12))
+    story = "".join(f"<p>Sentence {i} of a story that has much text and few tags in it.</p>" for i in range(8))
+    page = f"<body><div>{figures}</div><div>{story}</div></body>"
+    assert "up" not in html_text.main_text(page).split() and html_text.main_text(page).count("Sentence") == 8
+    monkeypatch.setattr(np, "convolve", lambda a, *_: np.ones(len(a) + 4))  # no smoothed ratio: every block passes
+    assert "up" in html_text.main_text(page).split()
+
+
 @pytest.mark.parametrize("html", CASES)
 def test_main_text(html):
     assert html_text.main_text(html) == CASES[html]
