@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.llm import words as W
-from sessioncast.session import materialize
+from sessioncast.session import materialize, scratch_path
 from sessioncast.sources.tables import read_table
 
 STEP = 24  # words from one passage to the next; a passage has twice as many
@@ -180,10 +180,19 @@ def common_words(section: np.ndarray, text: np.ndarray) -> int:
     return len(section) - row.bit_count()
 
 
+def nearby_words(section: np.ndarray, text: np.ndarray) -> int:
+    """The same within a stretch of the text that is half as long again as the section, wherever most of them are.
+
+    Words that are common in any text would otherwise be found scattered over a long one.
+    """
+    width, step = len(section) * 3 // 2 + 1, max(1, len(section) // 8)
+    return max(common_words(section, text[at : at + width]) for at in range(0, max(1, len(text) - width + step), step))
+
+
 def has_answer(space: LatentSpace, section: int, text: np.ndarray, start: int) -> bool:
     """Whether the text has the section's answer around the passage at ``start``."""
     answer, reach = space.answers[section].view(np.uint64), space.reaches[section]
-    return common_words(answer, text[max(0, start - reach) : start + 2 * STEP + reach]) == len(answer)
+    return nearby_words(answer, text[max(0, start - reach) : start + 2 * STEP + reach]) == len(answer)
 
 
 def find_leaks(texts: list[str | None], spaces: list[LatentSpace], weights: np.ndarray) -> list[list[dict]]:
@@ -220,6 +229,8 @@ def find_leaks(texts: list[str | None], spaces: list[LatentSpace], weights: np.n
                     continue
                 near = whole[max(0, start - len(wanted)) : start + 2 * STEP + len(wanted)]
                 share = common_words(wanted.view(np.uint64), near) / len(wanted)
+                if share > before[1] and share >= PARAPHRASE:
+                    share = nearby_words(wanted.view(np.uint64), near) / len(wanted)
                 kind = "copy" if share >= COPY else "paraphrase"
                 if share > before[1] and (share >= COPY or share >= PARAPHRASE and has_answer(space, section, whole, start)):
                     leaks[text][number, section] = (float(cosine), share, kind)
@@ -263,10 +274,17 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     numbered = sections.withColumn("space", F.pmod(F.hash("item_id", "words"), F.lit(max(spaces, 1))))
     factorised = materialize(numbered.groupBy("space").applyInPandas(factorise, "space int, content binary"))
-    leaks = F.array().cast(LEAK_TYPE)
-    for first in range(0, spaces, SPACES_PER_PASS):
-        leaks = F.concat(leaks, _search(factorised.where(F.col("space").between(first, first + SPACES_PER_PASS - 1)), shared_weights)("text"))
-    return docs.withColumn("leaks", leaks)
+    passes = [factorised.where(F.col("space").between(at, at + SPACES_PER_PASS - 1)) for at in range(0, spaces, SPACES_PER_PASS)]
+    if len(passes) < 2:
+        return docs.withColumn("leaks", _search(passes[0], shared_weights)("text") if passes else F.array().cast(LEAK_TYPE))
+    # Each pass is a job of its own, so a worker holds the spaces of one pass only. What it finds is kept by text.
+    path, key = scratch_path(spark, "leaks"), F.sha2("text", 256).alias("__text")
+    for some in passes:
+        found = docs.select(key, _search(some, shared_weights)("text").alias("leaks")).where(F.size("leaks") > 0)
+        found.dropDuplicates(["__text"]).write.mode("append").parquet(path)
+    leaks = spark.read.schema(f"__text string, leaks {LEAK_TYPE}").parquet(path).groupBy("__text").agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+    marked = docs.drop("leaks").withColumn("__text", key).join(leaks, "__text", "left")
+    return marked.withColumn("leaks", F.coalesce("leaks", F.array().cast(LEAK_TYPE))).drop("__text")
 
 
 def _search(factorised: DataFrame, weights):

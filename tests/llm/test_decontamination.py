@@ -35,7 +35,9 @@ def tables(spark):
     )
 
 
-def test_planted_copies(tables):
+@pytest.mark.parametrize("spaces_per_pass", [8, 1])
+def test_planted_copies(tables, monkeypatch, spaces_per_pass):
+    monkeypatch.setattr(leaks, "SPACES_PER_PASS", spaces_per_pass)
     docs, benchmark, expected = tables
     marked = leaks.mark_leaks(docs, benchmark).select("doc_id", "leaks").collect()
     assert len(marked) == 305
@@ -51,6 +53,18 @@ def test_paraphrase_needs_the_answer(spark):
     assert [(r.doc_id, [leak.kind for leak in r.leaks]) for r in found.orderBy("doc_id").collect()] == [(1, ["paraphrase"]), (2, []), (3, [])]
 
 
+def test_common_words_scattered_over_a_text_are_no_copy(spark):
+    items = [(1, "What is the name of the first one?"), (2, "It is one of the most important things in the world.")]
+    scattered = (
+        "What we saw there is hard to tell. The old man gave his name to the captain of the ship, and he said that the long road was his "
+        "first and that no one else knew it. It is in the end one of many that the people tell, and most of it is important to all things in the wide world."
+    )
+    quoted = "He looked up and asked: what is the name of the very first one? Nobody knew."
+    docs = spark.createDataFrame([(1, scattered), (2, quoted), (3, scattered * 20), (4, items[1][1] + scattered)], "doc_id long, text string")
+    found = leaks.mark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: [leak.item_id for leak in r.leaks] for r in found} == {1: [], 2: [1], 3: [], 4: [2]}
+
+
 def test_common_words_against_a_table():
     for _ in range(50):
         a, b = (RANDOM.integers(0, 6, int(RANDOM.integers(0, 30))) for _ in range(2))
