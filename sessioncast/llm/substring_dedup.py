@@ -1,19 +1,18 @@
 """Removal of long passages that an earlier document already has.
 
 A passage repeats if ``WINDOW`` consecutive words of a document also stand in a
-document with a smaller id.  Repeats are the deep nodes of the suffix tree of
-all texts: a node ``WINDOW`` words deep stands for one sequence, and its leaves
-are the places where the sequence starts.  The tree is never built whole:
+document with a smaller id.  Once the windows of all texts are sorted, equal ones stand next to
+each other, with their documents.  No suffix tree is built, as windows of this one length decide:
 
-1. A sieve finds suffixes that may repeat.  Each window is known by the least
+1. A sieve finds windows that may repeat.  Each window is known by the least
    hash among its ``ANCHOR``-word parts, so equal windows have equal anchors,
    and only windows whose anchor occurs in two documents stay.  A bit table of
-   fixed size carries the anchors; a clash of bits lets more suffixes through.
-2. The suffixes are sorted by their first words and cut into slices that fit
-   in memory.  Where many suffixes share a prefix, a cut falls at a longer one,
+   fixed size carries the anchors; a clash of bits lets more windows through.
+2. The windows are sorted by their first words, then by all, and cut into slices that fit
+   in memory.  Where many windows share a prefix, a cut falls at a longer one,
    down to the document, so no passage is too frequent for one task.
-3. Each slice is a run of subtrees.  Their nodes are read off in order, with the
-   smallest document below each; a node that spans slices is settled afterwards.
+3. Each slice is read in order, with the smallest document of each run of equal windows;
+   a run that spans slices is settled afterwards.
 
 Prefixes are compared by 64-bit hashes of two lengths, which together tell any
 two sequences apart for all practical purposes.
@@ -146,7 +145,7 @@ def suffixes(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("__id", "__copy", "text").mapInPandas(run, "prefix long, node long, id long, copy int, start int")
 
 
-def _read_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Leaves with a smaller document under the same node, from one sorted slice.
 
     The slice's first node may have begun in an earlier slice, so the leaves of
@@ -185,7 +184,7 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     order = ["prefix", "node", "id", "start"]
     slices = spark.read.parquet(f"{path}/all").repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "prefix long, node long, id long, copy int, start int, least long"
-    slices.mapInPandas(_read_subtrees, schema).write.parquet(f"{path}/leaves")
+    slices.mapInPandas(_read_runs, schema).write.parquet(f"{path}/leaves")
     discard(spark, f"{path}/all")
     leaves = spark.read.schema(schema).parquet(f"{path}/leaves")
     # One row per slice: what its last node has seen.
