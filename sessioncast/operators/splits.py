@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 SPLITS = ["train", "validation", "test"]
 DEFAULT_CUTS = (0.70, 0.85)
 # Sessions among which a cut is looked up directly, and marks that narrow a larger range down.
-DIRECT_ROWS = 20_000
+DIRECT_ROWS = 100_000
 MARKS = 40
 
 
