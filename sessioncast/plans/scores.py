@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sessioncast.functions.columns import safe_ratio
 from sessioncast.functions.grids import SWEEP_START, SWEEP_STEPS, SWEEP_STOP, quantile_probs
+from sessioncast.operators import comparison
 from sessioncast.operators import diagnostics as dg
 from sessioncast.operators import metrics as mx
 from sessioncast.plans.features import SESSION_FEATURES_CTE, session_features_frame
@@ -551,3 +552,8 @@ def threshold_by_segment(spark: SparkSession, folder: str) -> DataFrame:
         F.col("g_f1").alias("global_f1"),
         F.col("s_f1").alias("segment_f1"),
     )
+
+
+def model_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one model really ranks test sessions better than another, or was just lucky."""
+    return comparison.model_significance(scores(spark, folder).where("split = 'test'"))
