@@ -26,6 +26,15 @@ TYPES = {
 }
 
 
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a field may hold a line break: then some line has an odd number of quotes.
+
+    Lines of white space alone count too, as they are only kept where files are read whole.
+    """
+    odd = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where((odd % 2 == 1) | (F.col("value").rlike(r"^\s+$"))).isEmpty()
+
+
 def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The files in ``path`` by their header line.  Files without any text are left out."""
     lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
@@ -48,6 +57,7 @@ def read_csv_texts(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     headers = file_headers(spark, path)
     if not headers:
         raise MissingColumnsError(f"{path} holds no file with a header")
+    whole = spans_lines(spark, path)  # else Spark can divide large files among tasks
     parts = []
     for header, files in headers.items():
         names = next(csv.reader([header.removeprefix("\ufeff")]))
@@ -55,7 +65,7 @@ def read_csv_texts(spark: SparkSession, path: str, columns: list[str]) -> DataFr
         if missing:
             raise MissingColumnsError(f"{files[0]} is missing columns: {', '.join(missing)}")
         fields = [f"`{name if name in columns and names.index(name) == i else f'other {i}'}` string" for i, name in enumerate(names)]
-        part = spark.read.csv(path, schema=", ".join(fields), header=True, multiLine=True, quote='"', escape='"')
+        part = spark.read.csv(path, schema=", ".join(fields), header=True, multiLine=whole, quote='"', escape='"')
         if len(headers) > 1:  # Spark skips the other files before it opens them
             part = part.where(F.col("_metadata.file_path").isin(files))
         parts.append(part.select(columns))

@@ -57,3 +57,20 @@ def test_repeated_names_and_mark_at_the_start(spark, tmp_path):
     (tmp_path / "a.csv").write_text("﻿x,y,x\n1,2,3\n", encoding="utf-8")
     (tmp_path / "b.csv").write_text('"y","x"\n5,4\n', encoding="utf-8")
     assert sorted(map(tuple, read_csv_texts(spark, str(tmp_path), ["x", "y"]).collect())) == [("1", "2"), ("4", "5")]
+
+
+def test_large_files_are_divided_unless_fields_span_lines(spark, tmp_path):
+    plain = EVENT | {"category": "a, \"b\""}
+    for name, event in (("plain", plain), ("spanning", EVENT)):
+        (tmp_path / name).mkdir()
+        write(tmp_path / name / "a.csv", EVENT_COLUMNS, [event | {"event_index": str(i)} for i in range(500)])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for name, divided in (("plain", True), ("spanning", False)):
+            texts = read_csv_texts(spark, str(tmp_path / name), EVENT_COLUMNS)
+            assert (texts.rdd.getNumPartitions() > 1) == divided
+            assert sorted(int(r.event_index) for r in texts.collect()) == list(range(500))
+            assert {r.category for r in texts.collect()} == {(plain if divided else EVENT)["category"]}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
