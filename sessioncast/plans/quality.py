@@ -81,7 +81,8 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the event table without repeated rows; returns the written table."""
-    cleaned = q.distinct_events(_events(spark, folder))
+    # dealt out by event first: copies are few, so looking for them in each file would only sort whole rows twice
+    cleaned = q.distinct_events(_events(spark, folder).repartition("session_id", "event_index"))
     return write_table(cleaned, output or scratch_path(spark, "session_events_clean"))
 
 
