@@ -93,3 +93,16 @@ def test_csv_events(spark, tmp_path):
         read_csv_events(spark, str(tmp_path / "short.csv"))
     with pytest.raises(Exception, match="nowhere"):
         read_csv_events(spark, str(tmp_path / "nowhere"))
+
+
+def test_only_prefix_events_reach_the_live_state(spark, tmp_path):
+    source = str(tmp_path / "in")
+    frame = events(spark, [("a", i, 9, i) for i in range(2, 10)]).withColumn("timestamp_utc", F.col("timestamp_utc") + F.expr("INTERVAL 0.000007 SECOND"))
+    frame.coalesce(1).write.parquet(source)
+    live.run_live_prefix_features(spark, source, frame.schema, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    pending = live.pending_prefix_rows(spark, str(tmp_path / "ckpt"))
+    assert sorted((r.event_index, r.timestamp_utc.microsecond) for r in pending.collect()) == [(2, 7), (3, 7)]
+    later = str(tmp_path / "later")
+    frame.where("event_index > 3").coalesce(1).write.parquet(later)
+    live.run_live_prefix_features(spark, later, frame.schema, str(tmp_path / "out2"), str(tmp_path / "ckpt2"))
+    assert spark.read.format("statestore").load(str(tmp_path / "ckpt2")).count() == 0
