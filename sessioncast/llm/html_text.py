@@ -54,15 +54,21 @@ _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 def element_names(attributes: dict) -> list[set[str]]:
     """The words of each class name and of the id."""
+    if "class" not in attributes and "id" not in attributes:
+        return []
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     return [{word.lower() for word in _NAME.findall(name)} for name in names]
 
 
 class PageBlocks(HTMLParser):
-    """Collects blocks as (text, tags, path of open containers, is boilerplate, is all links, open parts named like boilerplate)."""
+    """Collects blocks as (text, tags, path of open containers, is boilerplate, is all links, open parts named like boilerplate).
+
+    Without ``judged`` only the texts, the title and the links are collected, which takes half the time.
+    """
 
-    def __init__(self):
+    def __init__(self, judged: bool = True):
         super().__init__(convert_charrefs=True)
+        self.judged = judged
         self.blocks: list[tuple[str, int, tuple[int, ...], bool, bool, tuple[int, ...]]] = []
         self.open: list[tuple[str, bool, int, int]] = []  # (tag, starts a skipped part, container number or 0, number if named like boilerplate or 0)
         self.skipped = self.numbered = self.tags = 0
@@ -72,11 +78,16 @@ class PageBlocks(HTMLParser):
         self.title = ""
         self.links: list[str] = []
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # lines needn't be counted, as no position is ever asked for
+
     def flush(self) -> None:
+        if not self.text:
+            return
         text = " ".join("".join(self.text).split())
         if text:
-            path = tuple(number for _, _, number, _ in self.open if number)
-            named = tuple(number for *_, number in self.open if number)
+            path = tuple(number for _, _, number, _ in self.open if number) if self.judged else ()
+            named = tuple(number for *_, number in self.open if number) if self.judged else ()
             if self.open and self.open[-1][0] == "title" and not self.title:
                 self.title = text
             self.blocks.append((text, self.tags, path, self.skipped > 0, not self.plain, named))
@@ -84,8 +95,7 @@ class PageBlocks(HTMLParser):
         self.text = []
         self.plain = False
 
-    def _is_skipped(self, tag: str, attributes: dict) -> bool:
-        names = element_names(attributes)
+    def _is_skipped(self, tag: str, attributes: dict, names: list[set[str]]) -> bool:
         if tag not in ("html", "body", "main") and any(_COMMENT_NAMES & words and not _ABOUT & words for words in names):
             return True
         if tag in ("html", "body", "article", "main"):
@@ -95,13 +105,14 @@ class PageBlocks(HTMLParser):
             return tag != "header" or not any(t in ("article", "main") for t, *_ in self.open)
         return (attributes.get("role") or "").lower() in _SKIPPED_ROLES or "hidden" in attributes
 
-    def _is_named(self, tag: str, attributes: dict) -> bool:
+    def _is_named(self, tag: str, names: list[set[str]]) -> bool:
         if tag in ("html", "body", "article", "main", "header"):
             return False
-        return any(_SKIPPED_NAMES & words for words in element_names(attributes))
+        return any(_SKIPPED_NAMES & words for words in names)
 
     def _close(self, depth: int) -> None:
-        self.skipped -= sum(skips for _, skips, *_ in self.open[depth:])
+        if self.skipped:
+            self.skipped -= sum(skips for _, skips, *_ in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -121,12 +132,15 @@ class PageBlocks(HTMLParser):
                     break
                 if name not in _INLINE:
                     break
-        if tag not in _VOID:
-            skips = self._is_skipped(tag, attributes)
+        if tag not in _VOID and not self.judged:
+            self.open.append((tag, False, 0, 0))
+        elif tag not in _VOID:
+            names = element_names(attributes)
+            skips = self._is_skipped(tag, attributes, names)
             self.numbered += 1
             if tag in ("article", "main"):
                 self.articles.add(self.numbered)
-            named = self._is_named(tag, attributes)
+            named = self._is_named(tag, names)
             self.open.append((tag, skips, self.numbered if tag in _CONTAINERS else 0, self.numbered if named else 0))
             self.skipped += skips
 
@@ -148,7 +162,7 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][0] in ("script", "style")):
             self.text.append(data)
-            self.plain = self.plain or not (data.isspace() or self._in_link())
+            self.plain = self.plain or not self.judged or not (data.isspace() or self._in_link())
 
     def _in_link(self) -> bool:
         for tag, *_ in reversed(self.open):
@@ -157,8 +171,8 @@ class PageBlocks(HTMLParser):
         return False
 
 
-def parse_page(html: str | None) -> PageBlocks:
-    page = PageBlocks()
+def parse_page(html: str | None, judged: bool = True) -> PageBlocks:
+    page = PageBlocks(judged)
     page.feed(html or "")
     page.close()
     page.flush()

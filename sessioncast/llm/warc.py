@@ -143,7 +143,7 @@ def derive(record: bytes | None) -> list[dict]:
     status = re.match(rb"HTTP/\S+ +(\d{3})", http_head)
     kind = http.get("content-type", "text/html").split(";")[0].strip().lower()
     text = decoded_body(http, body) if kind.startswith("text/") or "html" in kind else None
-    page = parse_page(text) if text is not None and "html" in kind else None
+    page = parse_page(text, judged=False) if text is not None and "html" in kind else None
     payload_digest = source.get("warc-payload-digest") or sha1_digest(body)
     origin = source.get("warc-record-id") or f"<urn:sha1:{sha1_digest(record)[5:]}>"
     ids = {t: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin} {t}').urn}>" for t in ("metadata", "conversion")}

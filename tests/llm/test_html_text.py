@@ -76,3 +76,10 @@ def test_deep_and_long_pages():
 def test_operator(spark):
     pages = spark.createDataFrame([(1, None, "old"), (None, "<p>a</p>", "old"), (None, "<p>a</p>", "old")], "page_id long, html string, text string")
     assert sorted(r.text for r in html_text.extract_main_text(pages).collect()) == ["", "a", "a"]
+
+
+def test_pages_read_for_their_texts_only():
+    html = "<title>T</title><nav><ul><li>Menu<li><a href='/x'>Link</a></ul></nav><p class='ad'>One<br>two<p>Three<script>x</script><div hidden>Four</div>"
+    judged, plain = html_text.parse_page(html), html_text.parse_page(html, judged=False)
+    assert [block[0] for block in plain.blocks] == [block[0] for block in judged.blocks] == ["T", "Menu", "Link", "One two", "Three", "Four"]
+    assert (plain.title, plain.links) == (judged.title, judged.links) == ("T", ["/x"])
