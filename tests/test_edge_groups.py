@@ -106,3 +106,18 @@ def test_only_prefix_events_reach_the_live_state(spark, tmp_path):
     frame.where("event_index > 3").coalesce(1).write.parquet(later)
     live.run_live_prefix_features(spark, later, frame.schema, str(tmp_path / "out2"), str(tmp_path / "ckpt2"))
     assert spark.read.format("statestore").load(str(tmp_path / "ckpt2")).count() == 0
+
+
+def test_live_sessions_are_emitted_once_when_their_prefix_is_complete(spark, tmp_path):
+    source, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "ckpt"))
+    files = [[("a", 3, 9, 3), ("a", 1, 9, 1), ("b", 1, 2, 0), ("c", 2, 3, 2)], [("a", 1, 9, 1), ("b", 1, 2, 0)], [("a", 2, 9, 2)], [("a", 2, 9, 2), ("c", 2, 3, 2)]]
+    emitted = []
+    for number, rows in enumerate(files):
+        frame = events(spark, rows)
+        frame.coalesce(1).write.parquet(f"{source}/{number}")
+        live.run_live_prefix_features(spark, source, frame.schema, out, checkpoint)
+        emitted.append(sorted(r.session_id for r in live.live_prefix_features(spark, out).collect()))
+    assert emitted == [["b"], ["b"], ["a", "b"], ["a", "b"]]
+    assert [(r.session_id, r.event_index) for r in live.pending_prefix_rows(spark, checkpoint).collect()] == [("c", 2)]
+    # Handing every session to Python takes most of a stream's time.
+    assert "Pandas" not in live.live_prefix_stream(spark, source, frame.schema)._jdf.queryExecution().logical().toString()
